@@ -25,7 +25,7 @@ def nan_to_null(c: ColumnOrName) -> Column:
 
 def to_number(c: ColumnOrName) -> Column:
     """Lenient numeric coercion: unparseable text (``abc``, ``NA``) and NaN become NULL."""
-    return nan_to_null(F.try_cast(F.trim(_col(c).cast("string")), "double"))
+    return nan_to_null(F.trim(_col(c).cast("string")).try_cast("double"))
 
 
 def rate_spread(current: ColumnOrName = "current_interest_rate",

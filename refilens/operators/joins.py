@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 # A key with more rows than this is split across ceil(rows / threshold) tasks.
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 HOT_KEY_CONF = "refilens.skew.hotKeyRows"
+SUPPORTED_JOINS = ("inner", "left", "left_semi", "left_anti")
 _SALT = "__salt"
 _SALTS = "__salts"
 
@@ -50,12 +51,13 @@ def skew_join(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
               hot: Sequence[tuple] | None = None, min_rows: int | None = None) -> DataFrame:
     """``big.join(other, keys, how)`` with hot keys of ``big`` split across tasks.
 
-    ``how`` may be ``inner`` or ``left`` (``big`` is the preserved side). ``hot``
-    lists (key values..., salts) and skips detection when given.
+    ``how`` may be ``inner``, ``left``, ``left_semi`` or ``left_anti`` (``big`` is
+    the preserved side). ``hot`` lists (key values..., salts) and skips detection
+    when given.
     """
     keys = list(keys)
-    if how not in ("inner", "left"):
-        raise ValueError(f"skew_join supports inner and left joins, not {how!r}")
+    if how not in SUPPORTED_JOINS:
+        raise ValueError(f"skew_join supports {SUPPORTED_JOINS}, not {how!r}")
     if hot is None:
         hot = find_hot_keys(big, keys, min_rows)
     if not hot:
@@ -77,4 +79,5 @@ def skew_join(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
         .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)))
         .drop(_SALTS)
     )
-    return salted_big.join(salted_other, keys + [_SALT], how).drop(_SALT)
+    joined = salted_big.join(salted_other, keys + [_SALT], how)
+    return joined.drop(_SALT)
