@@ -56,6 +56,17 @@ def link(src: Sources, mode: str = "borrower", *, hot: Sequence[tuple] | None =
     return joined.select(*WIDE_COLUMNS)
 
 
+def link_without_market(src: Sources, *, hot: Sequence[tuple] | None = None) -> DataFrame:
+    """Loan rows joined to their borrower and engagement rows, keyed by the borrower's property.
+
+    The market figures are left out so that many market versions can be scored
+    against the same loans (``property_id`` is the borrower's registered property).
+    """
+    profile = src.borrowers.join(src.engagement, "borrower_id", "inner")
+    loans = src.loans.withColumnRenamed("property_id", "property_id_loan")
+    return skew_join(loans, profile, ["borrower_id"], hot=hot)
+
+
 def unified_columns(linked: DataFrame) -> DataFrame:
     """The 11 columns the qualification and dashboards use."""
     return linked.select(*UNIFIED_COLUMNS)
