@@ -252,3 +252,26 @@ def rate_comparison_points(records: DataFrame, rules: Rules = DEFAULT_RULES) ->
         "borrower_id", "full_name", "current_interest_rate", "market_rate_offer", "marketing_category",
         "rate_spread", "monthly_savings_est", C.size_weight("monthly_savings_est", rules).alias("size_weight"),
     )
+
+
+def approx_distinct_by(df: DataFrame, group: str, col: str, rsd: float = 0.01) -> DataFrame:
+    """Exact rows and approximate distinct non-NULL ``col`` values per ``group`` (HyperLogLog++)."""
+    return df.groupBy(group).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.approx_count_distinct(col, rsd).cast("double").alias("approx_borrowers"),
+    )
+
+
+def approx_quantiles_by(df: DataFrame, group: str, col: str, quantiles: Sequence[float],
+                        accuracy: int = 10_000) -> DataFrame:
+    """Per group: exact count of non-NULL values and approximate quantiles (each an actual value).
+
+    The rank error is at most n / ``accuracy``; the sketches merge partially per task.
+    """
+    values = df.select(group, C.nan_to_null(F.col(col)).alias("__v")).where(F.col("__v").isNotNull())
+    out = values.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("__v", list(quantiles), accuracy).alias("__q"),
+    )
+    names = [f"p{int(round(q * 100)):02d}" for q in quantiles]
+    return out.select(group, "n", *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])

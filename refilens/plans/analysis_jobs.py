@@ -365,3 +365,20 @@ r(segment, queue, email_template, dial_priority) AS
 SELECT a.borrower_id AS external_id, a.name, a.monthly_savings_est AS monthly_savings, a.marketing_category AS segment,
        'Refinance_2026' AS campaign, r.queue, r.email_template, CAST(r.dial_priority AS INT) AS dial_priority
 FROM a JOIN r ON a.marketing_category = r.segment"""
+
+
+def approx_distinct_borrowers_by_tier(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Per tier of every labelled linked row: exact rows and a HyperLogLog++ estimate of distinct borrowers.
+
+    The sketch merges partially in every task, so its memory does not grow with
+    the input; ``rsd`` is the target relative standard deviation.
+    """
+    from refilens.plans.audience_jobs import eligibility_explanation
+
+    return M.approx_distinct_by(eligibility_explanation(spark, root), "marketing_category", "borrower_id", rsd)
+
+
+def approx_savings_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate quartiles and 90th percentile of monthly savings per audience tier."""
+    return M.approx_quantiles_by(qualified_audience(spark, root), "marketing_category", "monthly_savings_est",
+                                 (0.25, 0.50, 0.75, 0.90), accuracy)
