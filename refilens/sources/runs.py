@@ -13,7 +13,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refilens.sources.exports import CSV_OPTIONS
@@ -42,19 +42,18 @@ def write_run(df: DataFrame, root: str, *, is_fallback: bool = False, run_id: st
               fmt: str = "parquet") -> RunInfo:
     """Write ``df`` as a new run and then append its manifest row; returns the run's record.
 
-    The row count is observed during the write itself (no second pass). A given
-    ``run_id`` is overwritten, which makes a replayed batch idempotent.
+    The row count is read back from the written output (Parquet answers it from
+    file footers). A given ``run_id`` is overwritten, which makes a replayed
+    batch idempotent.
     """
     run_id = run_id or str(uuid.uuid4())
     path = output_path(root, run_id, is_fallback, fmt)
-    obs = Observation(f"run-{run_id}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
+    writer = df.write.mode("overwrite")
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
-    rows = int(obs.get.get("rows", 0))
+    rows = read_run(df.sparkSession, path).count()
     info = RunInfo(run_id, path, is_fallback, dt.datetime.now(dt.timezone.utc), rows)
     append_manifest(df.sparkSession, root, info)
     return info
