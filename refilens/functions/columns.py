@@ -23,9 +23,14 @@ def nan_to_null(c: ColumnOrName) -> Column:
     return F.nanvl(_col(c), F.lit(None).cast("double"))
 
 
+# A decimal number with an optional exponent; Spark's own cast would also take '1d' or 'NaN'.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def to_number(c: ColumnOrName) -> Column:
-    """Lenient numeric coercion: unparseable text (``abc``, ``NA``) and NaN become NULL."""
-    return nan_to_null(F.trim(_col(c).cast("string")).try_cast("double"))
+    """Numeric coercion: unparseable text (``abc``, ``NA``, ``1d``) and NaN become NULL."""
+    text = strip_blank(_col(c).cast("string"))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def rate_spread(current: ColumnOrName = "current_interest_rate",
