@@ -50,15 +50,14 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], name: str = "position"
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-SAVINGS_ORDER = (
-    F.col("monthly_savings_est").desc_nulls_last(),
-    F.col("borrower_id").asc_nulls_last(),
-)
+def savings_order() -> list[Column]:
+    """Monthly savings descending (NULLs last), then borrower id."""
+    return [F.col("monthly_savings_est").desc_nulls_last(), F.col("borrower_id").asc_nulls_last()]
 
 
 def by_savings(df: DataFrame) -> DataFrame:
     """Full sort by monthly savings, largest first, ties by borrower and loan."""
-    order = list(SAVINGS_ORDER) + ([F.col("loan_id").asc_nulls_last()] if "loan_id" in df.columns else [])
+    order = savings_order() + ([F.col("loan_id").asc_nulls_last()] if "loan_id" in df.columns else [])
     return df.orderBy(*order)
 
 

@@ -250,7 +250,7 @@ FROM bins, s WHERE s.lo IS NOT NULL ORDER BY bins.bin"""
 def savings_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Every analysed row numbered by savings (largest first), then borrower and loan id."""
     df = analysed_dataset(spark, root).select("borrower_id", "loan_id", "monthly_savings_est")
-    order = [*R.SAVINGS_ORDER, F.col("loan_id").asc_nulls_last()]
+    order = [*R.savings_order(), F.col("loan_id").asc_nulls_last()]
     return R.number_rows(df, order).select("position", "borrower_id", "loan_id", "monthly_savings_est")
 
 
@@ -260,19 +260,21 @@ SELECT CAST(row_number() OVER (ORDER BY monthly_savings_est DESC NULLS LAST, bor
        borrower_id, loan_id, monthly_savings_est
 FROM analysed_scored"""
 
-TOP_ORDER = (
-    F.col("monthly_savings_est").desc_nulls_last(),
-    F.col("borrower_id").asc_nulls_last(),
-    F.col("loan_id").asc_nulls_last(),
-    F.col("engagement_score").desc_nulls_last(),
-    F.col("full_name").asc_nulls_last(),
-    F.col("rate_spread").asc_nulls_last(),
-    F.col("ltv_ratio").asc_nulls_last(),
-)
+def top_order() -> list:
+    """Savings descending, then borrower, loan, engagement (descending), name, spread and LTV."""
+    return [
+        F.col("monthly_savings_est").desc_nulls_last(),
+        F.col("borrower_id").asc_nulls_last(),
+        F.col("loan_id").asc_nulls_last(),
+        F.col("engagement_score").desc_nulls_last(),
+        F.col("full_name").asc_nulls_last(),
+        F.col("rate_spread").asc_nulls_last(),
+        F.col("ltv_ratio").asc_nulls_last(),
+    ]
 
 
 def top_opportunities_of(analysed: DataFrame, k: int = 20) -> DataFrame:
-    return R.top_k(analysed, k, TOP_ORDER).select("position", *TOP_COLUMNS)
+    return R.top_k(analysed, k, top_order()).select("position", *TOP_COLUMNS)
 
 
 def top_opportunities(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
