@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from refilens.functions import columns as C
 from refilens.operators.joins import find_hot_keys, skew_join
+from refilens.sources.storage import materialize
 
 MATCH_RULE = "ExactMatch"
 RESOLVED_COLUMNS = ("borrower_id", "email", "phone", "property_id", "match_id", "match_rule")
@@ -105,13 +106,17 @@ def connected_persons(borrowers: DataFrame, max_rounds: int = 1000) -> DataFrame
     Round: every key takes the smallest label of its members; every borrower
     takes the smallest label of its keys; then labels jump to their label's
     label. It stops when no label changes, so chains of any length are followed.
-    Each round's labels are checkpointed to cut the lineage.
+    Each round's labels are stored as a table to cut the lineage.
     """
-    edges = _key_edges(borrowers).checkpoint(eager=True)
+    edges = materialize(_key_edges(borrowers), "person-edges")
     hot = find_hot_keys(edges, ["key"])
     labels = (borrowers.where(F.col("borrower_id").isNotNull()).select("borrower_id").distinct()
-              .withColumn("label", F.col("borrower_id"))).checkpoint(eager=True)
+              .withColumn("label", F.col("borrower_id")))
+    labels = materialize(labels, "person-labels")
     for _ in range(max_rounds):
+        # Labels only merge, so the previous round's crowded labels are the ones to split;
+        # reading them from the checkpoint is cheap.
+        hot_labels = find_hot_keys(labels, ["label"])
         key_labels = (edges.join(labels, "borrower_id", "inner")
                       .groupBy("key").agg(F.min("label").alias("key_label")))
         via_keys = (skew_join(edges, key_labels, ["key"], "inner", hot=hot)
@@ -121,9 +126,9 @@ def connected_persons(borrowers: DataFrame, max_rounds: int = 1000) -> DataFrame
         # Pointer jumping: take the label of the current label. Many borrowers share a
         # label, so the lookup side is keyed by label and joined skew-aware.
         lookup = stepped.select(F.col("borrower_id").alias("label"), F.col("label").alias("jumped"))
-        jumped = (skew_join(stepped, lookup, ["label"], "left")
+        jumped = (skew_join(stepped, lookup, ["label"], "left", hot=hot_labels)
                   .select("borrower_id", F.least("label", F.coalesce("jumped", "label")).alias("new_label")))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = materialize(jumped, "person-labels")
         changed = jumped.join(labels, "borrower_id").where(F.col("new_label") != F.col("label")).limit(1).count()
         labels = jumped.withColumnRenamed("new_label", "label")
         if changed == 0:

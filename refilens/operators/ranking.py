@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refilens.functions.rules import DEFAULT_ROUTES, TierRoute
+from refilens.sources.storage import materialize
 
 _PART = "__part"
 _LOCAL = "__local"
@@ -28,8 +29,9 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
         F.monotonically_increasing_id().alias(_LOCAL),
     )
     # Pin the sorted partitions: the range bounds come from a sample, so a recomputed
-    # shuffle could cut partitions differently; a reliable checkpoint keeps one answer.
-    ordered = ordered.checkpoint(eager=True)
+    # shuffle could cut partitions differently; the stored table keeps one answer.
+    ordered = materialize(ordered, "ranked")
+    # monotonically_increasing_id holds the partition index in its upper bits.
     local = F.col(_LOCAL) - F.shiftleft(F.col(_PART).cast("long"), 33)
     sizes = ordered.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -34,3 +34,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_root(spark: SparkSession, name: str) -> str:
     """A new folder, unique to this call, under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan once and
+    stores it columnar (an RDD checkpoint recomputes the plan to write it and
+    serialises rows one by one). A lost executor then re-reads the stored table
+    instead of recomputing everything before it.
+    """
+    spark = df.sparkSession
+    path = work_root(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
