@@ -275,3 +275,14 @@ def approx_quantiles_by(df: DataFrame, group: str, col: str, quantiles: Sequence
     )
     names = [f"p{int(round(q * 100)):02d}" for q in quantiles]
     return out.select(group, "n", *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def audience_by_state(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per ``state_key``: audience rows, distinct borrowers, top-tier rows and total monthly savings."""
+    top = rules.tiers[0][1]
+    return rows.groupBy("state_key").agg(
+        F.count(F.lit(1)).alias("audience_rows"),
+        F.count_distinct("borrower_id").alias("audience_borrowers"),
+        F.count_if(F.col("marketing_category") == F.lit(top)).alias("immediate_action_rows"),
+        _sum0("monthly_savings_est").alias("total_monthly_savings"),
+    )

@@ -52,6 +52,11 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], name: str = "position"
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
+def preview(df: DataFrame, n: int = 10) -> DataFrame:
+    """Any ``n`` rows, for a quick look; stops reading once it has them."""
+    return df.limit(n)
+
+
 def savings_order() -> list[Column]:
     """Monthly savings descending (NULLs last), then borrower id."""
     return [F.col("monthly_savings_est").desc_nulls_last(), F.col("borrower_id").asc_nulls_last()]

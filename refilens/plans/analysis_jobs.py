@@ -384,3 +384,23 @@ def approx_savings_quantiles(spark: SparkSession, root: str, accuracy: int = 10_
     """Approximate quartiles and 90th percentile of monthly savings per audience tier."""
     return M.approx_quantiles_by(qualified_audience(spark, root), "marketing_category", "monthly_savings_est",
                                  (0.25, 0.50, 0.75, 0.90), accuracy)
+
+
+def audience_geography(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Audience rows, distinct borrowers, top-tier rows and monthly savings per state, for regional planning.
+
+    The state is trimmed and upper-cased (the source spells it in several ways);
+    a missing state is grouped as NULL.
+    """
+    src = qualifying_sources(spark, root, rules)
+    rows = (link(src, "wide").transform(A.with_spread_and_tier, rules).transform(A.eligible, rules)
+            .withColumn("state_key", F.upper(C.strip_blank(F.col("state")))))
+    return M.audience_by_state(rows, rules)
+
+
+AUDIENCE_GEOGRAPHY_SQL = f"""WITH {ANALYSED_CTE}
+SELECT upper(regexp_replace(state, '^\\s+|\\s+$', '', 'g')) AS state_key, CAST(count(*) AS BIGINT) AS audience_rows,
+       CAST(count(DISTINCT borrower_id) AS BIGINT) AS audience_borrowers,
+       CAST(count_if(marketing_category = 'Immediate Action') AS BIGINT) AS immediate_action_rows,
+       coalesce(sum(monthly_savings_est), 0.0) AS total_monthly_savings
+FROM analysed_scored GROUP BY 1"""

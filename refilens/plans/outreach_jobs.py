@@ -87,3 +87,23 @@ def conversion_propensity(spark: SparkSession, root: str, rules: Rules = DEFAULT
                                      src.engagement, rules).persist()
     model = O.fit_propensity(examples)
     return O.score_propensity(model, examples)
+
+
+def suppressed_call_list(spark: SparkSession, root: str, as_of: dt.datetime = SUPPRESSION_AS_OF,
+                         window: dt.timedelta = SUPPRESSION_WINDOW) -> DataFrame:
+    """The dialer order after suppressing converted and recently contacted borrowers: the list agents receive."""
+    from refilens.operators.ranking import call_list
+
+    responses = read_table(spark, root, "campaign_responses")
+    return call_list(O.suppress_contacts(qualified_audience(spark, root), responses, as_of, window))
+
+
+SUPPRESSED_CALL_LIST_SQL = f"""
+WITH a AS ({CONTACT_SUPPRESSION_SQL}),
+p AS (SELECT *, CAST(CASE marketing_category WHEN 'Immediate Action' THEN 1 WHEN 'Hot Lead' THEN 2
+                   WHEN 'Watchlist' THEN 3 END AS INT) AS dial_priority FROM a)
+SELECT CAST(row_number() OVER (ORDER BY dial_priority, rate_spread DESC NULLS LAST, borrower_id ASC NULLS LAST,
+            monthly_savings_est DESC NULLS LAST, name ASC NULLS LAST) AS BIGINT) AS position,
+       borrower_id, name, marketing_category, dial_priority, rate_spread, monthly_savings_est
+FROM p WHERE dial_priority IS NOT NULL
+"""

@@ -28,15 +28,25 @@ def land_raw(tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet") -
     return paths
 
 
-def read_landed(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """A landed table read with its declared schema (never inferred)."""
+def read_landed(spark: SparkSession, root: str, table: str, fmt: str = "parquet", *, escape: str = '"') -> DataFrame:
+    """A landed table read with its declared schema (never inferred).
+
+    CSV: one header line, comma separated, ``"`` quotes; ``escape`` is the
+    character escaping a quote inside a quoted field (``"`` for doubled quotes,
+    ``\\`` for backslash escapes).
+    """
     schema = SOURCE_SCHEMAS[table]
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.options(**CSV_OPTIONS).csv(raw_path(root, table))
+        return reader.options(**{**CSV_OPTIONS, "escape": escape}).csv(raw_path(root, table))
     return reader.format(fmt).load(raw_path(root, table))
 
 
+def read_inferred(spark: SparkSession, path: str, *, escape: str = '"') -> DataFrame:
+    """A CSV folder read with header names and types inferred from the values (one extra pass)."""
+    return spark.read.options(header="true", inferSchema="true", quote='"', escape=escape).csv(path)
+
+
 def register_sources(spark: SparkSession, root: str, fmt: str = "parquet",
                      tables: tuple[str, ...] = tuple(SOURCE_SCHEMAS)) -> dict[str, DataFrame]:
     """Register each landed table as a session view with its declared schema, replacing older ones.

@@ -100,3 +100,19 @@ def test_empty_primary_falls_back_to_strict_link(spark, scratch_dir):
     assert not run2.is_fallback and not any(r.is_fallback for r in rows2.collect())
     # Any primary output outranks a fallback.
     assert RN.latest_run(RN.read_manifest(spark, scratch_dir), extension=".parquet").first().run_id == run2.run_id
+
+
+def test_landing_round_trip_csv_and_inferred_read(spark, scratch_dir):
+    from refilens.sources.landing import land_raw, raw_path, read_inferred, read_landed, register_sources
+
+    src = read_sources(spark, SF_SMALL, raw=True)
+    land_raw(src.by_name(), scratch_dir, fmt="csv")
+    back = read_landed(spark, scratch_dir, "loan_information", "csv")
+    assert back.schema == src.loans.schema
+    assert back.count() == src.loans.count()
+    inferred = read_inferred(spark, raw_path(scratch_dir, "loan_information"))
+    assert inferred.columns == src.loans.columns
+    assert dict(inferred.dtypes)["loan_id"] in ("bigint", "int")
+    views = register_sources(spark, scratch_dir, "csv")
+    assert set(views) == {"borrower_information", "loan_information", "market_equity", "borrower_engagement"}
+    assert spark.table("loan_information").count() == src.loans.count()
