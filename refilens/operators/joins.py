@@ -32,19 +32,33 @@ def hot_key_threshold(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_HOT_KEY_ROWS
 
 
+# Hot keys found per (plan, keys, threshold) in this process. A stale entry only
+# changes which keys are split, never the join result, so reuse is always safe.
+_HOT_KEY_CACHE: dict[tuple, list[tuple]] = {}
+_HOT_KEY_CACHE_SIZE = 256
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> list[tuple]:
     """Keys holding more than ``min_rows`` rows, with the number of salts each needs.
 
     The count is a partial (map-side) aggregation, and the result has at most
-    rows(df) / min_rows entries, so it is safe to bring to the driver.
+    rows(df) / min_rows entries, so it is safe to bring to the driver. Results
+    are remembered per plan, so repeated jobs over the same tables skip the pass.
     """
     min_rows = min_rows or hot_key_threshold(df)
+    cache_key = (df.semanticHash(), tuple(keys), min_rows)
+    if cache_key in _HOT_KEY_CACHE:
+        return _HOT_KEY_CACHE[cache_key]
     counts = (
         df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
         .groupBy(*keys).count()
         .where(F.col("count") > F.lit(min_rows))
     )
-    return [(*(row[k] for k in keys), int(math.ceil(row["count"] / min_rows))) for row in counts.collect()]
+    hot = [(*(row[k] for k in keys), int(math.ceil(row["count"] / min_rows))) for row in counts.collect()]
+    if len(_HOT_KEY_CACHE) >= _HOT_KEY_CACHE_SIZE:
+        _HOT_KEY_CACHE.clear()
+    _HOT_KEY_CACHE[cache_key] = hot
+    return hot
 
 
 def skew_join(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *,
