@@ -116,3 +116,32 @@ def test_landing_round_trip_csv_and_inferred_read(spark, scratch_dir):
     views = register_sources(spark, scratch_dir, "csv")
     assert set(views) == {"borrower_information", "loan_information", "market_equity", "borrower_engagement"}
     assert spark.table("loan_information").count() == src.loans.count()
+
+
+def _copy_tables(spark, target, empty=()):
+    src = read_sources(spark, SF_SMALL, raw=True)
+    for name, df in src.by_name().items():
+        (df.limit(0) if name in empty else df).write.parquet(os.path.join(target, f"{name}.parquet"))
+
+
+def test_pipeline_stops_on_empty_sources_and_publishes_nothing(spark, scratch_dir):
+    tables = os.path.join(scratch_dir, "tables")
+    _copy_tables(spark, tables, empty=("market_equity", "borrower_engagement"))
+    zone = os.path.join(scratch_dir, "zone")
+    with pytest.raises(EmptySourceError) as err:
+        run_pipeline(spark, tables, zone)
+    assert set(err.value.empty) == {"market_equity", "borrower_engagement"}
+    assert not os.path.exists(os.path.join(zone, "output"))
+    assert not os.path.exists(os.path.join(zone, "manifest"))
+
+
+def test_identity_failure_does_not_stop_the_run(spark, scratch_dir, monkeypatch):
+    from refilens.plans import pipeline
+
+    def broken(*_args, **_kwargs):
+        raise RuntimeError("matching service unavailable")
+
+    monkeypatch.setattr(pipeline.I, "resolve_identities", broken)
+    result = run_pipeline(spark, SF_SMALL, scratch_dir)
+    assert result.resolved_path is None
+    assert result.run.row_count == qualified_audience(spark, SF_SMALL).count()
