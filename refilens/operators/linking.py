@@ -35,11 +35,8 @@ LINK_MODES = ("borrower", "strict", "wide")
 
 def borrower_profile_rows(src: Sources) -> DataFrame:
     """Borrower rows with the market row of their registered property and their engagement rows."""
-    return (
-        src.borrowers
-        .join(src.market, "property_id", "inner")
-        .join(src.engagement, "borrower_id", "inner")
-    )
+    with_market = skew_join(src.borrowers, src.market, ["property_id"], "inner")
+    return skew_join(with_market, src.engagement, ["borrower_id"], "inner")
 
 
 def link(src: Sources, mode: str = "borrower", *, hot: Sequence[tuple] | None = None) -> DataFrame:
@@ -62,7 +59,7 @@ def link_without_market(src: Sources, *, hot: Sequence[tuple] | None = None) ->
     The market figures are left out so that many market versions can be scored
     against the same loans (``property_id`` is the borrower's registered property).
     """
-    profile = src.borrowers.join(src.engagement, "borrower_id", "inner")
+    profile = skew_join(src.borrowers, src.engagement, ["borrower_id"], "inner")
     loans = src.loans.withColumnRenamed("property_id", "property_id_loan")
     return skew_join(loans, profile, ["borrower_id"], hot=hot)
 

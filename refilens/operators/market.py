@@ -39,7 +39,7 @@ def newest_revisions(updates: DataFrame) -> DataFrame:
 def apply_revisions(market: DataFrame, newest: DataFrame) -> DataFrame:
     """The effective market table: revised properties take their newest revision, others keep their rows."""
     revised = newest.select("property_id", *MARKET_MEASURES, "as_of", "update_id")
-    untouched = (market.join(newest.select("property_id"), "property_id", "left_anti")
+    untouched = (skew_join(market, newest.select("property_id"), ["property_id"], "left_anti")
                  .select("property_id", *[C.nan_to_null(F.col(m)).alias(m) for m in MARKET_MEASURES])
                  .withColumns({"as_of": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("bigint")}))
     return revised.unionByName(untouched)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refilens.functions import columns as C
@@ -62,8 +62,7 @@ def segment_kpis(records: DataFrame) -> DataFrame:
 def category_distribution(df: DataFrame) -> DataFrame:
     """Row count and percent per observed tier, largest first."""
     counts = df.groupBy("marketing_category").agg(F.count(F.lit(1)).alias("row_count"))
-    # The grouped result has one row per tier label: the whole-table window is over a handful of rows.
-    total = F.sum("row_count").over(Window.partitionBy())
+    total = df.agg(F.count(F.lit(1))).scalar()
     return (counts.withColumn("percent", F.lit(100.0) * F.col("row_count") / total)
             .orderBy(F.col("row_count").desc(), F.col("marketing_category").asc_nulls_last()))
 

@@ -106,11 +106,11 @@ def referential_integrity_report(src: Sources) -> DataFrame:
         "loan_without_borrower": skew_join(l.select("borrower_id"), b_ids, ["borrower_id"], "left_anti", hot=hot),
         "loan_off_registered_property": skew_join(loans_with_borrower, b_props, ["borrower_id", "property_id"],
                                                   "left_anti"),
-        "borrower_without_market": b.select("property_id").join(m.select("property_id").distinct(), "property_id",
-                                                                "left_anti"),
-        "borrower_without_engagement": b.select("borrower_id").join(e.select("borrower_id").distinct(),
-                                                                    "borrower_id", "left_anti"),
-        "engagement_without_borrower": e.select("borrower_id").join(b_ids, "borrower_id", "left_anti"),
+        "borrower_without_market": skew_join(b.select("property_id"), m.select("property_id").distinct(),
+                                             ["property_id"], "left_anti"),
+        "borrower_without_engagement": skew_join(b.select("borrower_id"), e.select("borrower_id").distinct(),
+                                                 ["borrower_id"], "left_anti"),
+        "engagement_without_borrower": skew_join(e.select("borrower_id"), b_ids, ["borrower_id"], "left_anti"),
         "conflicting_loan_id": l.distinct().groupBy("loan_id").count().where(F.col("count") > 1),
         "conflicting_engagement": e.distinct().groupBy("borrower_id").count().where(F.col("count") > 1),
     }
