@@ -16,13 +16,14 @@ placeholder e-mail) can hold a large share of all records.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refilens.functions import columns as C
-from refilens.operators.joins import find_hot_keys, skew_join
+from refilens.operators.joins import find_hot_keys, hot_key_threshold, skew_join
 from refilens.sources.storage import materialize
 
 MATCH_RULE = "ExactMatch"
@@ -110,28 +111,37 @@ def connected_persons(borrowers: DataFrame, max_rounds: int = 1000) -> DataFrame
     """
     edges = materialize(_key_edges(borrowers), "person-edges")
     hot = find_hot_keys(edges, ["key"])
+    threshold = hot_key_threshold(borrowers)
     labels = (borrowers.where(F.col("borrower_id").isNotNull()).select("borrower_id").distinct()
               .withColumn("label", F.col("borrower_id")))
     labels = materialize(labels, "person-labels")
+    hot_labels: list[tuple] = []
     for _ in range(max_rounds):
-        # Labels only merge, so the previous round's crowded labels are the ones to split;
-        # reading them from the checkpoint is cheap.
-        hot_labels = find_hot_keys(labels, ["label"])
         key_labels = (edges.join(labels, "borrower_id", "inner")
                       .groupBy("key").agg(F.min("label").alias("key_label")))
         via_keys = (skew_join(edges, key_labels, ["key"], "inner", hot=hot)
                     .groupBy("borrower_id").agg(F.min("key_label").alias("via_key")))
         stepped = (labels.join(via_keys, "borrower_id", "left")
-                   .select("borrower_id", F.least("label", F.coalesce("via_key", "label")).alias("label")))
+                   .select("borrower_id", F.col("label").alias("old_label"),
+                           F.least("label", F.coalesce("via_key", "label")).alias("label")))
         # Pointer jumping: take the label of the current label. Many borrowers share a
-        # label, so the lookup side is keyed by label and joined skew-aware.
+        # label, so the lookup side is keyed by label and joined skew-aware (labels only
+        # merge, so last round's crowded labels are the ones to split).
         lookup = stepped.select(F.col("borrower_id").alias("label"), F.col("label").alias("jumped"))
         jumped = (skew_join(stepped, lookup, ["label"], "left", hot=hot_labels)
-                  .select("borrower_id", F.least("label", F.coalesce("jumped", "label")).alias("new_label")))
+                  .select("borrower_id", "old_label",
+                          F.least("label", F.coalesce("jumped", "label")).alias("label")))
         jumped = materialize(jumped, "person-labels")
-        changed = jumped.join(labels, "borrower_id").where(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = jumped.withColumnRenamed("new_label", "label")
-        if changed == 0:
+        # One pass over the stored round: rows that changed, and labels crowded enough to split.
+        per_label = jumped.groupBy("label").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") != F.col("old_label")).alias("changed"))
+        summary = per_label.agg(
+            F.sum("changed").alias("changed"),
+            F.collect_list(F.when(F.col("n") > threshold, F.struct("label", "n"))).alias("crowded"),
+        ).first()
+        hot_labels = [(r["label"], int(math.ceil(r["n"] / threshold))) for r in summary["crowded"]]
+        labels = jumped.select("borrower_id", "label")
+        if not summary["changed"]:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
