@@ -20,7 +20,7 @@ from refilens.operators.linking import link, strict_columns, unified_columns
 from refilens.plans.reference_sql import (
     CLEAN_LOANS, ELIGIBLE_WHERE, LINKED_STRICT_CTE, LINKED_WIDE_CTE, TIER_CASE, flag_sql,
 )
-from refilens.sources.schemas import STRICT_COLUMNS, WIDE_COLUMNS
+from refilens.sources.schemas import STRICT_COLUMNS
 from refilens.sources.tables import Sources, clean_nan, read_sources, read_table
 
 UNIFIED_VIEW_NAME = "unified_refi_dataset"

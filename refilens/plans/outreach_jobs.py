@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from refilens.functions.rules import DEFAULT_RULES, Rules
 from refilens.operators import outreach as O
