@@ -22,7 +22,7 @@ from refilens.operators import metrics as M
 from refilens.operators import ranking as R
 from refilens.operators.linking import link
 from refilens.plans.audience_jobs import QUALIFIED_AUDIENCE_SQL, bi_dataset, qualified_audience, qualifying_sources
-from refilens.plans.reference_sql import ANALYSED_CTE, LINKED_WIDE_CTE, flag_sql, round2_sql
+from refilens.plans.sql_fragments import ANALYSED_CTE, LINKED_WIDE_CTE, flag_sql, round2_sql
 from refilens.sources.exports import export_reports, pinned, write_csv
 from refilens.sources.schemas import WIDE_COLUMNS
 from refilens.sources.storage import work_root

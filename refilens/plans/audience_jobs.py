@@ -17,7 +17,7 @@ from refilens.functions.rules import DEFAULT_RULES, Rules
 from refilens.operators import audience as A
 from refilens.operators.joins import skew_join
 from refilens.operators.linking import link, strict_columns, unified_columns
-from refilens.plans.reference_sql import (
+from refilens.plans.sql_fragments import (
     CLEAN_LOANS, ELIGIBLE_WHERE, LINKED_STRICT_CTE, LINKED_WIDE_CTE, TIER_CASE, flag_sql,
 )
 from refilens.sources.schemas import STRICT_COLUMNS

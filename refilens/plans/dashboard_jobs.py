@@ -20,7 +20,7 @@ from refilens.operators import metrics as M
 from refilens.operators import ranking as R
 from refilens.operators.linking import link, strict_columns
 from refilens.plans.audience_jobs import QUALIFIED_AUDIENCE_SQL, qualified_audience
-from refilens.plans.reference_sql import LINKED_STRICT_CTE, flag_sql, round2_sql
+from refilens.plans.sql_fragments import LINKED_STRICT_CTE, flag_sql, round2_sql
 from refilens.sources import runs as RN
 from refilens.sources.exports import pinned, write_json
 from refilens.sources.storage import work_root

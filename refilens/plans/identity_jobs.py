@@ -9,7 +9,7 @@ from refilens.functions.rules import FLAG_COLUMNS
 from refilens.operators import audience as A
 from refilens.operators import identity as I
 from refilens.plans.audience_jobs import QUALIFIED_AUDIENCE_SQL, qualified_audience
-from refilens.plans.reference_sql import flag_sql
+from refilens.plans.sql_fragments import flag_sql
 from refilens.sources.exports import pinned
 from refilens.sources.storage import work_root
 from refilens.sources.tables import read_table

@@ -11,7 +11,7 @@ from refilens.functions.rules import DEFAULT_RULES, Rules
 from refilens.operators import audience as A
 from refilens.operators import market as MK
 from refilens.operators.linking import densify, link, link_without_market
-from refilens.plans.reference_sql import CLEAN_LOANS
+from refilens.plans.sql_fragments import CLEAN_LOANS
 from refilens.sources.storage import work_root
 from refilens.sources.tables import read_sources, read_table
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refilens.functions.rules import DEFAULT_RULES, Rules
 from refilens.plans.market_jobs import MARKET_UPSERT_SQL
-from refilens.plans.reference_sql import CLEAN_LOANS, ELIGIBLE_WHERE, TIER_CASE
+from refilens.plans.sql_fragments import CLEAN_LOANS, ELIGIBLE_WHERE, TIER_CASE
 from refilens.sources import runs as RN
 from refilens.sources.storage import work_root
 from refilens.sources.tables import read_sources, read_table
