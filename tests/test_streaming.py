@@ -55,3 +55,30 @@ def test_response_rollup_counts_each_response_once_across_restarts(spark, scratc
     assert once == again
     batch = sorted(tuple(r) for r in RS.response_rollup(read_table(spark, SF_SMALL, "campaign_responses")).collect())
     assert again == batch
+
+
+def test_market_refresh_over_daily_files_matches_batch(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    updates = read_table(spark, SF_SMALL, "market_rate_updates", raw=True)
+    feed = os.path.join(scratch_dir, "feed")
+    out = os.path.join(scratch_dir, "out")
+    kwargs = dict(sources=read_sources(spark, SF_SMALL),
+                  base_market=read_table(spark, SF_SMALL, "market_equity", raw=True), root=out)
+    # Deliver the revisions in three files by arrival time, one stream run after each.
+    cuts = ["2026-02-01", "2026-03-01"]
+    bounds = [None, *cuts, None]
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        part = updates
+        if lo:
+            part = part.where(F.col("received_at") >= F.lit(lo).cast("timestamp"))
+        if hi:
+            part = part.where(F.col("received_at") < F.lit(hi).cast("timestamp"))
+        part.coalesce(1).write.parquet(os.path.join(feed, f"day{i}"))
+        MR.start_market_refresh(spark, os.path.join(feed, "*"), **kwargs).awaitTermination()
+    runs = RN.read_manifest(spark, out).collect()
+    assert len({r.run_id for r in runs}) == 3
+    src = read_sources(spark, SF_SMALL)
+    market = effective_market(read_table(spark, SF_SMALL, "market_equity", raw=True), updates)
+    want = [tuple(r) for r in audience_from(src.with_market(clean_nan(market))).collect()]
+    assert_same_rows([tuple(r) for r in RN.read_latest(spark, out).collect()], want)
