@@ -17,6 +17,7 @@ from refilens.functions import columns as C
 from refilens.functions.rules import DEFAULT_RULES, FLAG_COLUMNS, DashboardFilter, Rules
 from refilens.operators import audience as A
 from refilens.operators.linking import enrich
+from refilens.operators.ranking import tie_spreader
 from refilens.sources.schemas import DASHBOARD_RECORD_COLUMNS
 
 DATASET_COLUMNS = (
@@ -64,13 +65,13 @@ def dashboard_dataset(audience: DataFrame, strict_linked: DataFrame, rules: Rule
     """
     conformed = conform(audience, rules)
     enriched = enrich(conformed, strict_linked, ("borrower_id",), ENRICH_COLUMNS)
-    return (
+    cleaned = (
         enriched.transform(fill_defaults)
         .transform(A.parse_flags, rules)
         .transform(A.drop_incomplete)
         .select(*DATASET_COLUMNS)
-        .orderBy(F.col("monthly_savings_est").desc(), F.col("borrower_id").asc())
     )
+    return cleaned.orderBy(F.col("monthly_savings_est").desc(), F.col("borrower_id").asc(), tie_spreader(cleaned))
 
 
 def dashboard_records(dataset: DataFrame) -> DataFrame:

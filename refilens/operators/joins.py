@@ -3,10 +3,15 @@
 One key may hold a large share of a table (an institutional borrower holds about
 a tenth of all loans, and a key could hold far more). A plain shuffle join sends
 all of that key's rows to one task. ``skew_join`` finds such hot keys with one
-partially aggregated count and splits each across several tasks by a salt
-derived from the row's contents (deterministic, so a retried task recomputes
-the same split). Only the other side's rows for hot keys are replicated, once
-per salt. Keys below the threshold take the ordinary shuffle join unchanged.
+partially aggregated count and splits each across several tasks by a salt.
+Only the other side's rows for hot keys are replicated, once per salt. Keys
+below the threshold take the ordinary shuffle join unchanged.
+
+The salt hashes the row's contents together with the index of the partition
+it is in. Both are fixed for a given plan (a partition's rows are the same on
+recomputation, only their order may change), so a retried task sends every row
+to the same place as before; and identical copies of a row that sit in
+different partitions still spread over the salts.
 """
 
 from __future__ import annotations
@@ -85,7 +90,8 @@ def skew_join(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     salted_big = (
         big.join(hot_df, keys, "left")
         .withColumn(_SALT, F.when(F.col(_SALTS).isNull(), F.lit(0))
-                    .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col(_SALTS)).cast("int")))
+                    .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in big.columns], F.spark_partition_id()),
+                                      F.col(_SALTS)).cast("int")))
         .drop(_SALTS)
     )
     salted_other = (

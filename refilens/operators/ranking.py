@@ -21,9 +21,20 @@ _PART = "__part"
 _LOCAL = "__local"
 
 
+def tie_spreader(df: DataFrame) -> Column:
+    """A last sort key for rows tied on every requested key.
+
+    A range-partitioned sort keeps equal keys in one partition; with a very
+    common key (or many copies of one row) that is one huge task. Hashing the
+    row with its partition index (fixed for a given plan) spreads such ties
+    over partitions without changing the requested order.
+    """
+    return F.xxhash64(*[F.col(c) for c in df.columns], F.spark_partition_id()).asc()
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """All rows with a 1-based ``name`` column following ``order``; no single-task window."""
-    ordered = df.orderBy(*order).select(
+    ordered = df.orderBy(*order, tie_spreader(df)).select(
         "*",
         F.spark_partition_id().alias(_PART),
         F.monotonically_increasing_id().alias(_LOCAL),
@@ -65,7 +76,7 @@ def savings_order() -> list[Column]:
 def by_savings(df: DataFrame) -> DataFrame:
     """Full sort by monthly savings, largest first, ties by borrower and loan."""
     order = savings_order() + ([F.col("loan_id").asc_nulls_last()] if "loan_id" in df.columns else [])
-    return df.orderBy(*order)
+    return df.orderBy(*order, tie_spreader(df))
 
 
 def dial_priority(routes: Sequence[TierRoute] = DEFAULT_ROUTES, col: str = "marketing_category") -> Column:

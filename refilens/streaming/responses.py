@@ -5,7 +5,8 @@ in the checkpointed state store, with no watermark, so a record counts once
 however late it arrives) and keeps the per-(campaign, channel, contact day)
 counts as streaming aggregation state. Each micro-batch writes the complete
 current rollup under ``rollup/batch_id=<n>``, overwritten on replay; readers
-take the newest batch.
+take the newest batch. ``max_files_per_trigger`` bounds each micro-batch, which
+also bounds the work of the task that owns a much re-sent ``response_id``.
 """
 
 from __future__ import annotations
@@ -41,9 +42,9 @@ def _store(df: DataFrame, batch_id: int, root: str) -> None:
 
 
 def start_response_rollup(spark: SparkSession, feed_dir: str, root: str, *, checkpoint: str | None = None,
-                          file_glob: str | None = None, available_now: bool = True):
+                          file_glob: str | None = None, available_now: bool = True, max_files_per_trigger: int = 100):
     """Start the rollup stream over outreach result files landing in ``feed_dir``."""
-    reader = spark.readStream.schema(CAMPAIGN_RESPONSES)
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).schema(CAMPAIGN_RESPONSES)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     rolled = response_rollup(reader.parquet(feed_dir))

@@ -90,3 +90,20 @@ def test_hot_key_detection_is_bounded(spark):
     df = spark.range(0, 1000).select((F.col("id") % 10).alias("k"))
     assert find_hot_keys(df, ["k"], min_rows=1000) == []
     assert len(find_hot_keys(df, ["k"], min_rows=50)) == 10
+
+
+def test_skew_join_splits_copies_of_one_row(spark):
+    copies = spark.range(0, 4000, numPartitions=8).select(F.lit(7).cast("long").alias("k"), F.lit("same").alias("v"))
+    other = spark.createDataFrame([(7, "x")], "k long, name string")
+    hot = find_hot_keys(copies, ["k"], min_rows=500)
+    assert hot == [(7, 8)]
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = skew_join(copies, other, ["k"], "inner", hot=hot)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    assert sum(sizes) == 4000
+    # Without salting all 4000 copies would land in one task.
+    assert max(sizes) < 4000
