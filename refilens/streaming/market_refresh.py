@@ -53,8 +53,8 @@ def refresh_batch(changed: DataFrame, batch_id: int, *, sources: Sources, base_m
 
 
 def start_market_refresh(spark: SparkSession, feed_dir: str, *, sources: Sources, base_market: DataFrame, root: str,
-                         checkpoint: str | None = None, file_glob: str | None = None, available_now: bool = True, max_files_per_trigger: int = 100,
-                         rules: Rules = DEFAULT_RULES):
+                         checkpoint: str | None = None, file_glob: str | None = None, available_now: bool = True,
+                         max_files_per_trigger: int = 100, rules: Rules = DEFAULT_RULES):
     """Start the refresh stream over market files landing in ``feed_dir``; returns the streaming query."""
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).schema(MARKET_RATE_UPDATES)
     if file_glob:
