@@ -52,7 +52,7 @@ def resolve_identities(borrowers: DataFrame, keys: Iterable[str] = ("email", "ph
         .groupBy(*keys)
         .agg(F.min("borrower_id").alias("__group_min"), F.count_distinct("borrower_id").alias("__group_ids"))
     )
-    joined = skew_join(records, groups, keys, "left")
+    joined = skew_join(records, groups, keys, "left", detect_on=borrowers)
     return joined.select(
         "borrower_id", "email", "phone", "property_id",
         F.coalesce(F.col("__group_min"), F.col("borrower_id")).alias("match_id"),
@@ -73,14 +73,15 @@ def write_resolved(resolved: DataFrame, root: str, hashed: Iterable[str] = ()) -
     return path
 
 
-def dedupe_by_identity(audience: DataFrame, resolved: DataFrame) -> DataFrame:
+def dedupe_by_identity(audience: DataFrame, resolved: DataFrame, *, hot: list[tuple] | None = None) -> DataFrame:
     """One audience row per ``match_id``: most savings, then widest spread, smallest id, smallest name.
 
     The choice is a ``min`` over an ordering struct, which aggregates partially in
-    every task, so one huge entity never lands in a single task.
+    every task, so one huge entity never lands in a single task. ``hot`` are the
+    crowded borrower ids of the audience (for example those of the loan table).
     """
     ids = resolved.groupBy("borrower_id").agg(F.min("match_id").alias("match_id"))
-    tagged = skew_join(audience, ids, ["borrower_id"], "inner")
+    tagged = skew_join(audience, ids, ["borrower_id"], "inner", hot=hot)
     m, s, b, n = (F.col(c) for c in ("monthly_savings_est", "rate_spread", "borrower_id", "name"))
     order = F.struct(
         m.isNull().alias("k1"), (-m).alias("k2"), s.isNull().alias("k3"), (-s).alias("k4"),

@@ -67,18 +67,21 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int | None = Non
 
 
 def skew_join(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *,
-              hot: Sequence[tuple] | None = None, min_rows: int | None = None) -> DataFrame:
+              hot: Sequence[tuple] | None = None, min_rows: int | None = None,
+              detect_on: DataFrame | None = None) -> DataFrame:
     """``big.join(other, keys, how)`` with hot keys of ``big`` split across tasks.
 
     ``how`` may be ``inner``, ``left``, ``left_semi`` or ``left_anti`` (``big`` is
     the preserved side). ``hot`` lists (key values..., salts) and skips detection
-    when given.
+    when given. ``detect_on`` is a cheaper frame with the same keys (typically
+    the table ``big`` is derived from) to count them on, so detection does not
+    compute ``big`` twice. Which keys are split never changes the result.
     """
     keys = list(keys)
     if how not in SUPPORTED_JOINS:
         raise ValueError(f"skew_join supports {SUPPORTED_JOINS}, not {how!r}")
     if hot is None:
-        hot = find_hot_keys(big, keys, min_rows)
+        hot = find_hot_keys(detect_on if detect_on is not None else big, keys, min_rows)
     if not hot:
         return big.join(other, keys, how)
     spark = big.sparkSession

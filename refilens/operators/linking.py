@@ -36,7 +36,7 @@ LINK_MODES = ("borrower", "strict", "wide")
 def borrower_profile_rows(src: Sources) -> DataFrame:
     """Borrower rows with the market row of their registered property and their engagement rows."""
     with_market = skew_join(src.borrowers, src.market, ["property_id"], "inner")
-    return skew_join(with_market, src.engagement, ["borrower_id"], "inner")
+    return skew_join(with_market, src.engagement, ["borrower_id"], "inner", detect_on=src.borrowers)
 
 
 def link(src: Sources, mode: str = "borrower", *, hot: Sequence[tuple] | None = None) -> DataFrame:

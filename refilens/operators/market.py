@@ -70,7 +70,7 @@ def update_lateness(updates: DataFrame, late_after: dt.timedelta = dt.timedelta(
         Window.unboundedPreceding, -1)
     newer_first = by_as_of.select("property_id", "as_of",
                                   F.min("first_received").over(later).alias("newer_first_received"))
-    flagged = skew_join(per_id, newer_first, ["property_id", "as_of"], "inner").select(
+    flagged = skew_join(per_id, newer_first, ["property_id", "as_of"], "inner", detect_on=updates).select(
         "update_id",
         (F.col("received_at") > F.col("as_of") + F.expr(f"INTERVAL {int(late_after.total_seconds())} SECONDS"))
         .alias("late"),
@@ -79,7 +79,7 @@ def update_lateness(updates: DataFrame, late_after: dt.timedelta = dt.timedelta(
     files = updates.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("row_count"), F.count_distinct("update_id").alias("distinct_updates"))
     per_file_ids = updates.select("source_file", "update_id").distinct()
-    flags = (skew_join(per_file_ids, flagged, ["update_id"], "inner")
+    flags = (skew_join(per_file_ids, flagged, ["update_id"], "inner", detect_on=updates)
              .groupBy("source_file").agg(F.count_if("late").alias("late_updates"),
                                          F.count_if("stale").alias("stale_updates")))
     return (files.join(flags, "source_file", "left")
@@ -108,12 +108,12 @@ def audience_size_by_day(rate_rows: DataFrame, market: DataFrame, updates: DataF
     rates = (rate_rows.where(F.col("current_interest_rate").isNotNull() & F.col("property_id").isNotNull())
              .groupBy("property_id", "current_interest_rate").agg(F.count(F.lit(1)).alias("n")))
 
-    def score(versions: DataFrame, keys: list[str]) -> DataFrame:
+    def score(versions: DataFrame, keys: list[str], hot: list[tuple] | None = None) -> DataFrame:
         spread = F.col("current_interest_rate") - F.col("market_rate_offer")
         ok = C.is_eligible("ltv_ratio", spread, rules)
         tier = C.marketing_category(spread, rules)
         top, second = rules.tiers[0][1], rules.tiers[1][1]
-        joined = skew_join(versions, rates, ["property_id"], "inner")
+        joined = skew_join(versions, rates, ["property_id"], "inner", hot=hot)
         return joined.groupBy(*keys).agg(
             F.sum(F.when(ok, F.col("n")).otherwise(0)).alias("audience"),
             F.sum(F.when(ok & (tier == top), F.col("n")).otherwise(0)).alias("immediate"),
@@ -138,7 +138,8 @@ def audience_size_by_day(rate_rows: DataFrame, market: DataFrame, updates: DataF
         F.coalesce(F.date_sub("next_day", 1), last_day).alias("to_day"),
         F.col("w.ltv_ratio").alias("ltv_ratio"), F.col("w.market_rate_offer").alias("market_rate_offer"),
     )
-    scored = score(versions, ["property_id", "from_day", "to_day"])
+    # A property has at most one version per calendar day, so no property can be crowded here.
+    scored = score(versions, ["property_id", "from_day", "to_day"], hot=[])
     # Every version replaces the whole base of its property while it is in effect.
     versions_all = versions.select("property_id", "from_day", "to_day").distinct()
     deltas = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from refilens.functions import columns as C
 from refilens.functions.rules import DEFAULT_RULES, FLAG_COLUMNS, Rules
-from refilens.operators.joins import skew_join
+from refilens.operators.joins import find_hot_keys, skew_join
 
 UNKNOWN_SEGMENT = "Unknown"
 DEFAULT_THRESHOLDS = (0.50, 0.75, 1.00, 1.25, 1.50, 1.75, 2.00)
@@ -60,9 +60,9 @@ def suppressed_borrowers(responses: DataFrame, as_of: dt.datetime, window: dt.ti
 
 
 def suppress_contacts(audience: DataFrame, responses: DataFrame, as_of: dt.datetime,
-                      window: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
-    """Audience rows whose borrower is not suppressed (repeats kept)."""
-    return skew_join(audience, suppressed_borrowers(responses, as_of, window), ["borrower_id"], "left_anti")
+                      window: dt.timedelta = dt.timedelta(days=30), *, hot: list[tuple] | None = None) -> DataFrame:
+    """Audience rows whose borrower is not suppressed (repeats kept); ``hot`` as in ``skew_join``."""
+    return skew_join(audience, suppressed_borrowers(responses, as_of, window), ["borrower_id"], "left_anti", hot=hot)
 
 
 def _stack(row: DataFrame, thresholds: Sequence[float], cols: dict[str, str]) -> DataFrame:
@@ -116,7 +116,9 @@ def propensity_examples(responses: DataFrame, borrowers: DataFrame, engagement:
         F.floor(F.pmod(F.unix_seconds("contacted_at"), F.lit(86400)) / 3600).cast("double").alias("contact_hour"),
         F.dayofweek(C.utc_date("contacted_at")).cast("double").alias("contact_weekday"),
     )
-    joined = skew_join(skew_join(base, scores, ["borrower_id"], "left"), flags, ["borrower_id"], "left")
+    hot = find_hot_keys(responses, ["borrower_id"])
+    joined = skew_join(skew_join(base, scores, ["borrower_id"], "left", hot=hot), flags, ["borrower_id"], "left",
+                       hot=hot)
     return joined.withColumns({
         "score_missing": F.col("credit_score").isNull().cast("double"),
         "credit_score": F.coalesce(F.col("credit_score"), F.lit(0.0)) / F.lit(850.0),

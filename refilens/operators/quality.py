@@ -105,7 +105,7 @@ def referential_integrity_report(src: Sources) -> DataFrame:
     checks = {
         "loan_without_borrower": skew_join(l.select("borrower_id"), b_ids, ["borrower_id"], "left_anti", hot=hot),
         "loan_off_registered_property": skew_join(loans_with_borrower, b_props, ["borrower_id", "property_id"],
-                                                  "left_anti"),
+                                                  "left_anti", detect_on=l),
         "borrower_without_market": skew_join(b.select("property_id"), m.select("property_id").distinct(),
                                              ["property_id"], "left_anti"),
         "borrower_without_engagement": skew_join(b.select("borrower_id"), e.select("borrower_id").distinct(),

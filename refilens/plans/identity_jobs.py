@@ -8,6 +8,7 @@ from refilens.functions import columns as C
 from refilens.functions.rules import FLAG_COLUMNS
 from refilens.operators import audience as A
 from refilens.operators import identity as I
+from refilens.operators.joins import find_hot_keys
 from refilens.plans.audience_jobs import QUALIFIED_AUDIENCE_SQL, qualified_audience
 from refilens.plans.sql_fragments import flag_sql
 from refilens.sources.exports import pinned
@@ -72,7 +73,9 @@ def identity_components(spark: SparkSession, root: str) -> DataFrame:
 def entity_dedupe_audience(spark: SparkSession, root: str) -> DataFrame:
     """The audience collapsed to one row per matched person."""
     resolved = I.resolve_identities(read_table(spark, root, "borrower_information"))
-    return I.dedupe_by_identity(qualified_audience(spark, root), resolved)
+    # Audience rows come from loan rows: the loan table's crowded borrowers are the audience's.
+    hot = find_hot_keys(read_table(spark, root, "loan_information"), ["borrower_id"])
+    return I.dedupe_by_identity(qualified_audience(spark, root), resolved, hot=hot)
 
 
 ENTITY_DEDUPE_AUDIENCE_SQL = f"""

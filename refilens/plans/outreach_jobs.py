@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refilens.functions.rules import DEFAULT_RULES, Rules
 from refilens.operators import outreach as O
+from refilens.operators.joins import find_hot_keys
 from refilens.operators.linking import link
 from refilens.plans.audience_jobs import LINKED_WIDE_SQL, QUALIFIED_AUDIENCE_SQL, qualified_audience
 from refilens.sources.tables import read_sources, read_table
@@ -39,7 +40,9 @@ def contact_suppression(spark: SparkSession, root: str, as_of: dt.datetime = SUP
                         window: dt.timedelta = SUPPRESSION_WINDOW) -> DataFrame:
     """The audience without borrowers who converted or were contacted in the last 30 days."""
     responses = read_table(spark, root, "campaign_responses")
-    return O.suppress_contacts(qualified_audience(spark, root), responses, as_of, window)
+    # Audience rows come from loan rows: the loan table's crowded borrowers are the audience's.
+    hot = find_hot_keys(read_table(spark, root, "loan_information"), ["borrower_id"])
+    return O.suppress_contacts(qualified_audience(spark, root), responses, as_of, window, hot=hot)
 
 
 CONTACT_SUPPRESSION_SQL = f"""
@@ -94,7 +97,8 @@ def suppressed_call_list(spark: SparkSession, root: str, as_of: dt.datetime = SU
     from refilens.operators.ranking import call_list
 
     responses = read_table(spark, root, "campaign_responses")
-    return call_list(O.suppress_contacts(qualified_audience(spark, root), responses, as_of, window))
+    hot = find_hot_keys(read_table(spark, root, "loan_information"), ["borrower_id"])
+    return call_list(O.suppress_contacts(qualified_audience(spark, root), responses, as_of, window, hot=hot))
 
 
 SUPPRESSED_CALL_LIST_SQL = f"""
