@@ -52,6 +52,19 @@ def conversion_rates(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
+def rates_by_segment_and_channel(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Contacts, responses, conversions and their rates per tier at contact time and channel."""
+    return (
+        distinct_responses(responses)
+        .groupBy(segment_key("segment", rules).alias("segment_key"), channel_key("channel").alias("channel_key"))
+        .agg(F.count(F.lit(1)).alias("contacts"),
+             F.count_if(F.col("responded")).alias("responses"),
+             F.count_if(F.col("converted")).alias("conversions"))
+        .withColumns({"response_rate": F.col("responses") / F.col("contacts"),
+                      "conversion_rate": F.col("conversions") / F.col("contacts")})
+    )
+
+
 def suppressed_borrowers(responses: DataFrame, as_of: dt.datetime, window: dt.timedelta) -> DataFrame:
     """Borrowers who converted, or were contacted in ``[as_of - window, as_of)``."""
     start = as_of - window

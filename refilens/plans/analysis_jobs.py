@@ -404,3 +404,27 @@ SELECT upper(regexp_replace(state, '^\\s+|\\s+$', '', 'g')) AS state_key, CAST(c
        CAST(count_if(marketing_category = 'Immediate Action') AS BIGINT) AS immediate_action_rows,
        coalesce(sum(monthly_savings_est), 0.0) AS total_monthly_savings
 FROM analysed_scored GROUP BY 1"""
+
+
+def audience_by_vintage(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Audience rows, mean spread and monthly savings per loan type and origination year.
+
+    Adjustable-rate loans and older vintages are where refinance offers land
+    first; the loan type is trimmed and lower-cased ('Fixed', 'fixed', 'FIXED '
+    are one type), a missing type stays NULL.
+    """
+    src = qualifying_sources(spark, root, rules)
+    rows = (link(src, "wide").transform(A.with_spread_and_tier, rules).transform(A.eligible, rules)
+            .withColumn("loan_type_key", F.lower(C.strip_blank(F.col("loan_type")))))
+    return rows.groupBy("loan_type_key", "origination_year").agg(
+        F.count(F.lit(1)).alias("audience_rows"),
+        F.avg("rate_spread").alias("avg_rate_spread"),
+        F.coalesce(F.sum("monthly_savings_est"), F.lit(0.0)).alias("total_monthly_savings"),
+    )
+
+
+AUDIENCE_BY_VINTAGE_SQL = f"""WITH {ANALYSED_CTE}
+SELECT lower(regexp_replace(loan_type, '^\\s+|\\s+$', '', 'g')) AS loan_type_key, origination_year,
+       CAST(count(*) AS BIGINT) AS audience_rows, avg(rate_spread) AS avg_rate_spread,
+       coalesce(sum(monthly_savings_est), 0.0) AS total_monthly_savings
+FROM analysed_scored GROUP BY 1, 2"""

@@ -110,3 +110,21 @@ SELECT CAST(row_number() OVER (ORDER BY dial_priority, rate_spread DESC NULLS LA
        borrower_id, name, marketing_category, dial_priority, rate_spread, monthly_savings_est
 FROM p WHERE dial_priority IS NOT NULL
 """
+
+
+def channel_effectiveness(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Observed response and conversion rates of past outreach per tier and channel, to pick a channel per tier."""
+    return O.rates_by_segment_and_channel(read_table(spark, root, "campaign_responses"), rules)
+
+
+CHANNEL_EFFECTIVENESS_SQL = rf"""
+WITH r AS ({_DISTINCT_RESPONSES}),
+k AS (SELECT *, CASE lower(regexp_replace(segment, '^\s+|\s+$', '', 'g'))
+                  WHEN 'immediate action' THEN 'Immediate Action' WHEN 'hot lead' THEN 'Hot Lead'
+                  WHEN 'watchlist' THEN 'Watchlist' ELSE 'Unknown' END AS segment_key,
+             lower(regexp_replace(channel, '^\s+|\s+$', '', 'g')) AS channel_key FROM r)
+SELECT segment_key, channel_key, CAST(count(*) AS BIGINT) AS contacts, CAST(count_if(responded) AS BIGINT) AS responses,
+       CAST(count_if(converted) AS BIGINT) AS conversions, count_if(responded) / count(*) AS response_rate,
+       count_if(converted) / count(*) AS conversion_rate
+FROM k GROUP BY segment_key, channel_key
+"""

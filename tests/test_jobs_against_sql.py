@@ -21,7 +21,8 @@ JOBS = {
                       "category_summary", "ltv_spread_grid", "ltv_spread_matrix", "channel_adoption",
                       "engagement_distribution", "engagement_segments", "summary_statistics", "rate_extent",
                       "savings_histogram", "savings_ranking", "top_opportunities", "channel_crosstab",
-                      "revenue_projection", "call_list", "campaign_extract", "audience_geography"],
+                      "revenue_projection", "call_list", "campaign_extract", "audience_geography",
+                      "audience_by_vintage"],
     "dashboard_jobs": ["dashboard_dataset", "dashboard_records_json", "tier_filter", "range_filter",
                        "engagement_filter", "rate_comparison_points", "segment_kpis", "channel_counts"],
     "identity_jobs": ["identity_keys", "identity_resolution", "hashed_identity_export", "entity_dedupe_audience",
@@ -30,7 +31,7 @@ JOBS = {
                     "source_quality_report", "referential_integrity_report"],
     "market_jobs": ["market_upsert", "tier_shift_after_refresh", "audience_size_by_day", "market_update_lateness"],
     "outreach_jobs": ["conversion_rates_by_segment", "contact_suppression", "spread_threshold_sweep",
-                      "suppressed_call_list"],
+                      "suppressed_call_list", "channel_effectiveness"],
     "run_jobs": ["refi_audience_run", "audience_fallback_run"],
     "stream_jobs": ["market_refresh_stream", "response_stream_rollup"],
 }
