@@ -36,12 +36,18 @@ def newest_revisions(updates: DataFrame) -> DataFrame:
     return best.select("property_id", *[F.col(f"r.{c}").alias(c) for c in (*MARKET_MEASURES, *REVISION_ORDER)])
 
 
-def apply_revisions(market: DataFrame, newest: DataFrame) -> DataFrame:
-    """The effective market table: revised properties take their newest revision, others keep their rows."""
-    revised = newest.select("property_id", *MARKET_MEASURES, "as_of", "update_id")
+def apply_revisions(market: DataFrame, newest: DataFrame, *, keep_received: bool = False) -> DataFrame:
+    """The effective market table: revised properties take their newest revision, others keep their rows.
+
+    ``keep_received`` also keeps the revision's ``received_at`` (needed to merge
+    later revisions into a stored table).
+    """
+    extra = ["received_at"] if keep_received else []
+    revised = newest.select("property_id", *MARKET_MEASURES, "as_of", "update_id", *extra)
     untouched = (skew_join(market, newest.select("property_id"), ["property_id"], "left_anti")
                  .select("property_id", *[C.nan_to_null(F.col(m)).alias(m) for m in MARKET_MEASURES])
-                 .withColumns({"as_of": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("bigint")}))
+                 .withColumns({"as_of": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("bigint"),
+                               **{c: F.lit(None).cast("timestamp") for c in extra}}))
     return revised.unionByName(untouched)
 
 

@@ -12,6 +12,8 @@ from refilens.operators import audience as A
 from refilens.operators import market as MK
 from refilens.operators.linking import densify, link, link_without_market
 from refilens.plans.sql_fragments import CLEAN_LOANS
+from refilens.sources.market_table import upsert_market
+from refilens.sources.schemas import MARKET_MEASURES
 from refilens.sources.storage import work_root
 from refilens.sources.tables import read_sources, read_table
 
@@ -19,14 +21,12 @@ REPLAY_START = dt.date(2026, 1, 1)
 REPLAY_END = dt.date(2026, 3, 31)
 
 
-def market_upsert(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """The market table with each revised property's newest revision merged in, written as a new version."""
+def market_upsert(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    """Merge the daily revisions into the stored market table (a new version of it) and return that table."""
     market = read_table(spark, root, "market_equity", raw=True)
     updates = read_table(spark, root, "market_rate_updates", raw=True)
-    merged = MK.effective_market(market, updates)
-    path = out_path or work_root(spark, "market-merged")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    merged = upsert_market(spark, table_root or work_root(spark, "market-table"), market, updates)
+    return merged.select("property_id", *MARKET_MEASURES, "as_of", "update_id")
 
 
 _NEWEST_SQL = """

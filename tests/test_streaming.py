@@ -82,3 +82,24 @@ def test_market_refresh_over_daily_files_matches_batch(spark, scratch_dir):
     market = effective_market(read_table(spark, SF_SMALL, "market_equity", raw=True), updates)
     want = [tuple(r) for r in audience_from(src.with_market(clean_nan(market))).collect()]
     assert_same_rows([tuple(r) for r in RN.read_latest(spark, out).collect()], want)
+
+
+def test_market_upsert_in_batches_equals_one_upsert(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from refilens.sources.market_table import read_market_table, upsert_market
+
+    market = read_table(spark, SF_SMALL, "market_equity", raw=True)
+    updates = read_table(spark, SF_SMALL, "market_rate_updates", raw=True)
+    once = os.path.join(scratch_dir, "once")
+    split = os.path.join(scratch_dir, "split")
+    upsert_market(spark, once, market, updates)
+    late = updates.where(F.col("received_at") >= F.lit("2026-02-15").cast("timestamp"))
+    early = updates.where(F.col("received_at") < F.lit("2026-02-15").cast("timestamp"))
+    upsert_market(spark, split, market, late)  # newer revisions first,
+    upsert_market(spark, split, market, early)  # then the older ones: they must not win
+    upsert_market(spark, split, market, early)  # and a replay changes nothing
+    a = [tuple(r) for r in read_market_table(spark, once).collect()]
+    b = [tuple(r) for r in read_market_table(spark, split).collect()]
+    assert_same_rows(a, b)
+    assert len(b) == len(a)
