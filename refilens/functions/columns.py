@@ -89,6 +89,7 @@ def engagement_score(*flags: ColumnOrName) -> Column:
 
 
 def savings_over(c: ColumnOrName = "monthly_savings_est", months: int = 12) -> Column:
+    """Savings over a number of months (12 gives the annual figure)."""
     return _col(c) * F.lit(float(months))
 
 

@@ -118,6 +118,7 @@ def filter_engagement(records: DataFrame, flags: Mapping[str, bool | None]) -> D
 
 
 def apply_filter(records: DataFrame, flt: DashboardFilter) -> DataFrame:
+    """All three filters of one dashboard filter set."""
     return (records.transform(filter_categories, flt.tiers)
                    .transform(filter_ranges, flt.ltv_range, flt.spread_range)
                    .transform(filter_engagement, flt.flags))

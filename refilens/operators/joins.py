@@ -33,6 +33,7 @@ _SALTS = "__salts"
 
 
 def hot_key_threshold(df: DataFrame) -> int:
+    """Rows above which one key is split: the session setting, else the default."""
     value = df.sparkSession.conf.get(HOT_KEY_CONF, None)
     return int(value) if value else DEFAULT_HOT_KEY_ROWS
 

@@ -52,6 +52,7 @@ def apply_revisions(market: DataFrame, newest: DataFrame, *, keep_received: bool
 
 
 def effective_market(market: DataFrame, updates: DataFrame) -> DataFrame:
+    """The market table with every revised property replaced by its newest revision."""
     return apply_revisions(market, newest_revisions(updates))
 
 

@@ -36,6 +36,7 @@ def segment_key(c: str = "segment", rules: Rules = DEFAULT_RULES) -> Column:
 
 
 def channel_key(c: str = "channel") -> Column:
+    """Channel trimmed and lower-cased ('EMAIL ' and 'email' are one channel)."""
     return F.lower(C.strip_blank(F.col(c)))
 
 

@@ -80,6 +80,7 @@ def by_savings(df: DataFrame) -> DataFrame:
 
 
 def dial_priority(routes: Sequence[TierRoute] = DEFAULT_ROUTES, col: str = "marketing_category") -> Column:
+    """Dial priority of the row's tier from the outreach routes; NULL for tiers not routed."""
     expr = None
     for r in routes:
         cond = F.col(col) == F.lit(r.segment)

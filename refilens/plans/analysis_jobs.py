@@ -55,6 +55,7 @@ def analysed_rows(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def analysed_dataset(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The analysed dataset over the tables in ``root``."""
     return analysed_rows(qualifying_sources(spark, root, rules), rules)
 
 
@@ -274,6 +275,7 @@ def top_order() -> list:
 
 
 def top_opportunities_of(analysed: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` analysed rows with the largest savings, numbered, in the exported columns."""
     return R.top_k(analysed, k, top_order()).select("position", *TOP_COLUMNS)
 
 

@@ -41,6 +41,7 @@ def qualifying_sources(spark: SparkSession, root: str, rules: Rules = DEFAULT_RU
 
 
 def audience_from(src: Sources, mode: str = "borrower", rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Link the sources in ``mode`` and qualify the linked rows."""
     return link(src, mode).transform(A.qualify, rules)
 
 

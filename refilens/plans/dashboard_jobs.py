@@ -62,6 +62,7 @@ ORDER BY a.monthly_savings_est DESC, a.borrower_id
 
 
 def dashboard_records_of(spark: SparkSession, root: str) -> DataFrame:
+    """The rounded dashboard records of the current audience."""
     return D.dashboard_records(dashboard_dataset(spark, root))
 
 

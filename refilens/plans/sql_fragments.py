@@ -71,6 +71,7 @@ def flag_sql(col: str) -> str:
 
 
 def round2_sql(expr: str) -> str:
+    """Two decimals, halves to even, as in ``columns.round2``."""
     return f"(round_even(({expr}) * 100, 0) / 100)"
 
 

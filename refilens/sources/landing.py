@@ -12,6 +12,7 @@ from refilens.sources.tables import Sources
 
 
 def raw_path(root: str, table: str) -> str:
+    """The raw-zone folder of one table."""
     return f"{root.rstrip('/')}/raw/{table}"
 
 

@@ -30,10 +30,12 @@ class RunInfo:
 
 
 def manifest_path(root: str) -> str:
+    """Folder of the run manifest."""
     return f"{root.rstrip('/')}/manifest"
 
 
 def output_path(root: str, run_id: str, is_fallback: bool, fmt: str) -> str:
+    """Output folder of one run; fallback runs carry a ``fallback-`` prefix."""
     name = f"fallback-{run_id}" if is_fallback else run_id
     return f"{root.rstrip('/')}/output/{name}.{fmt}"
 
@@ -60,6 +62,7 @@ def write_run(df: DataFrame, root: str, *, is_fallback: bool = False, run_id: st
 
 
 def append_manifest(spark: SparkSession, root: str, info: RunInfo) -> None:
+    """Append one manifest row (after the run output is complete)."""
     row = spark.createDataFrame([(info.run_id, info.path, info.is_fallback, info.modified, info.row_count)],
                                 RUN_MANIFEST)
     row.coalesce(1).write.mode("append").parquet(manifest_path(root))

@@ -17,6 +17,7 @@ from refilens.functions.columns import nan_to_null
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    """Location of ``<name>.<fmt>`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
@@ -58,6 +59,7 @@ class Sources:
 
 
 def read_sources(spark: SparkSession, root: str, *, raw: bool = False, fmt: str = "parquet") -> Sources:
+    """The four source tables under ``root``; NaN doubles come back as NULL unless ``raw``."""
     return Sources(
         borrowers=read_table(spark, root, "borrower_information", raw=raw, fmt=fmt),
         loans=read_table(spark, root, "loan_information", raw=raw, fmt=fmt),

@@ -28,10 +28,12 @@ from refilens.sources.tables import Sources, clean_nan
 
 
 def revisions_path(root: str) -> str:
+    """Folder of the per-batch revision changes."""
     return f"{root.rstrip('/')}/revisions"
 
 
 def run_id_for(batch_id: int) -> str:
+    """Run id of a micro-batch: a replayed batch rewrites the same run."""
     return f"market-refresh-{batch_id:09d}"
 
 

@@ -22,6 +22,7 @@ ROLLUP_KEYS = ("campaign", "channel_key", "contact_day")
 
 
 def rollup_path(root: str) -> str:
+    """Folder of the per-batch rollups."""
     return f"{root.rstrip('/')}/rollup"
 
 
