@@ -62,6 +62,29 @@ def register_sources(spark: SparkSession, root: str, fmt: str = "parquet",
     return out
 
 
+def register_tables(spark: SparkSession, root: str, database: str, fmt: str = "parquet",
+                    tables: tuple[str, ...] = tuple(SOURCE_SCHEMAS)) -> dict[str, DataFrame]:
+    """Declare each landed table as an external catalog table ``<database>.<table>`` with its declared schema.
+
+    Creates the database if absent, then drops and recreates every table over
+    its raw folder, so repeating it replaces older definitions. Dropping an
+    external table leaves its files alone.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    out = {}
+    for name in tables:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SOURCE_SCHEMAS[name].fields)
+        options = ""
+        if fmt == "csv":
+            opts = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
+            options = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in opts.items()) + ")"
+        location = raw_path(root, name).replace("'", "\\'")
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({columns}) USING {fmt}{options} LOCATION '{location}'")
+        out[name] = spark.table(f"`{database}`.`{name}`")
+    return out
+
+
 def run_sql(spark: SparkSession, query: str, out: str | None = None) -> DataFrame:
     """Run SQL over the registered tables and views; optionally store the result as CSV."""
     result = spark.sql(query)

@@ -145,3 +145,17 @@ def test_identity_failure_does_not_stop_the_run(spark, scratch_dir, monkeypatch)
     result = run_pipeline(spark, SF_SMALL, scratch_dir)
     assert result.resolved_path is None
     assert result.run.row_count == qualified_audience(spark, SF_SMALL).count()
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_catalog_tables_can_be_declared_again(spark, scratch_dir, fmt):
+    from refilens.sources.landing import land_raw, register_tables
+
+    src = read_sources(spark, SF_SMALL, raw=True)
+    land_raw(src.by_name(), scratch_dir, fmt=fmt)
+    db = f"refi_{fmt}"
+    first = register_tables(spark, scratch_dir, db, fmt)
+    again = register_tables(spark, scratch_dir, db, fmt)
+    assert first["loan_information"].schema == src.loans.schema
+    assert again["loan_information"].count() == src.loans.count()
+    assert spark.sql(f"SELECT count(*) AS n FROM {db}.borrower_engagement").first().n == src.engagement.count()
