@@ -57,14 +57,15 @@ def fill_defaults(df: DataFrame) -> DataFrame:
     return df.withColumns({k: v for k, v in defaults.items() if k not in df.columns})
 
 
-def dashboard_dataset(audience: DataFrame, strict_linked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def dashboard_dataset(audience: DataFrame, strict_linked: DataFrame, rules: Rules = DEFAULT_RULES, *,
+                      hot: list[tuple] | None = None) -> DataFrame:
     """Latest audience conformed, enriched, coerced, cleaned and sorted by savings.
 
     Enrichment joins every strict-linked row of the same borrower (n audience rows
     and m matches give n x m rows); audience rows without a match keep NULLs.
     """
     conformed = conform(audience, rules)
-    enriched = enrich(conformed, strict_linked, ("borrower_id",), ENRICH_COLUMNS)
+    enriched = enrich(conformed, strict_linked, ("borrower_id",), ENRICH_COLUMNS, hot=hot)
     cleaned = (
         enriched.transform(fill_defaults)
         .transform(A.parse_flags, rules)

@@ -33,23 +33,34 @@ from refilens.sources.tables import Sources
 LINK_MODES = ("borrower", "strict", "wide")
 
 
-def borrower_profile_rows(src: Sources) -> DataFrame:
-    """Borrower rows with the market row of their registered property and their engagement rows."""
-    with_market = skew_join(src.borrowers, src.market, ["property_id"], "inner")
-    return skew_join(with_market, src.engagement, ["borrower_id"], "inner", detect_on=src.borrowers)
+def borrower_profile_rows(src: Sources, detect_on: Sources | None = None) -> DataFrame:
+    """Borrower rows with the market row of their registered property and their engagement rows.
+
+    ``detect_on`` holds tables with the same rows (for example the originals of
+    landed copies) on which crowded keys are counted, once per table.
+    """
+    base = detect_on or src
+    with_market = skew_join(src.borrowers, src.market, ["property_id"], "inner", detect_on=base.borrowers)
+    return skew_join(with_market, src.engagement, ["borrower_id"], "inner", detect_on=base.borrowers)
 
 
-def link(src: Sources, mode: str = "borrower", *, hot: Sequence[tuple] | None = None) -> DataFrame:
-    """Linked rows with all 25 source columns (``property_id`` is the borrower's)."""
+def link(src: Sources, mode: str = "borrower", *, hot: Sequence[tuple] | None = None,
+         detect_on: Sources | None = None) -> DataFrame:
+    """Linked rows with all 25 source columns (``property_id`` is the borrower's).
+
+    ``hot`` lists the loan table's crowded join keys; otherwise they are counted
+    on ``detect_on`` (tables with the same rows) or on ``src``.
+    """
     if mode not in LINK_MODES:
         raise ValueError(f"unknown link mode {mode!r}; expected one of {LINK_MODES}")
-    profile = borrower_profile_rows(src)
+    base = detect_on or src
+    profile = borrower_profile_rows(src, detect_on)
     if mode == "strict":
-        joined = skew_join(src.loans, profile, ["borrower_id", "property_id"], hot=hot)
+        joined = skew_join(src.loans, profile, ["borrower_id", "property_id"], hot=hot, detect_on=base.loans)
         joined = joined.withColumn("property_id_loan", F.col("property_id"))
     else:
         loans = src.loans.withColumnRenamed("property_id", "property_id_loan")
-        joined = skew_join(loans, profile, ["borrower_id"], hot=hot)
+        joined = skew_join(loans, profile, ["borrower_id"], hot=hot, detect_on=base.loans)
     return joined.select(*WIDE_COLUMNS)
 
 
@@ -75,14 +86,14 @@ def strict_columns(linked: DataFrame) -> DataFrame:
 
 
 def enrich(audience: DataFrame, lookup: DataFrame, key: Sequence[str] = ("borrower_id",),
-           take: Sequence[str] = ()) -> DataFrame:
+           take: Sequence[str] = (), *, hot: Sequence[tuple] | None = None) -> DataFrame:
     """Left-join ``lookup`` on ``key`` and add its ``take`` columns; audience rows without a match keep NULLs.
 
-    n audience rows and m lookup rows of one key give n x m rows.
+    n audience rows and m lookup rows of one key give n x m rows. ``hot`` as in ``skew_join``.
     """
     keep = [c for c in audience.columns if c not in take or c in key]
     lk = lookup.select(*key, *[c for c in take if c not in key])
-    return skew_join(audience.select(*keep), lk, list(key), "left")
+    return skew_join(audience.select(*keep), lk, list(key), "left", hot=hot)
 
 
 def densify(counts: DataFrame, domains: dict[str, Sequence], fill: dict[str, object]) -> DataFrame:

@@ -18,6 +18,7 @@ from refilens.functions.rules import DEFAULT_RULES, HOT_LEAD, DashboardFilter, R
 from refilens.operators import dashboard as D
 from refilens.operators import metrics as M
 from refilens.operators import ranking as R
+from refilens.operators.joins import find_hot_keys
 from refilens.operators.linking import link, strict_columns
 from refilens.plans.audience_jobs import QUALIFIED_AUDIENCE_SQL, qualified_audience
 from refilens.plans.sql_fragments import LINKED_STRICT_CTE, flag_sql, round2_sql
@@ -31,8 +32,11 @@ def load_dashboard_dataset(spark: SparkSession, runs_root: str, sources_root: st
                            rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The latest published audience run, conformed, enriched from the sources, cleaned and sorted."""
     audience = RN.read_latest(spark, runs_root, skip_empty=skip_empty)
-    strict = link(read_sources(spark, sources_root), "strict").transform(strict_columns)
-    return D.dashboard_dataset(audience, strict, rules)
+    src = read_sources(spark, sources_root)
+    strict = link(src, "strict").transform(strict_columns)
+    # Audience rows come from loan rows: the loan table's crowded borrowers are the audience's.
+    hot = find_hot_keys(src.loans, ["borrower_id"])
+    return D.dashboard_dataset(audience, strict, rules, hot=hot)
 
 
 def dashboard_dataset(spark: SparkSession, root: str, runs_root: str | None = None) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from refilens.functions.rules import DEFAULT_RULES, Rules
 from refilens.operators import identity as I
 from refilens.operators import quality as Q
+from refilens.operators.audience import qualify
+from refilens.operators.linking import link
 from refilens.plans.audience_jobs import audience_from
 from refilens.sources import runs as RN
 from refilens.sources.landing import land_raw, register_sources, registered_sources
@@ -48,7 +50,8 @@ def run_pipeline(spark: SparkSession, sources_root: str, root: str, *, rules: Ru
             log.warning("identity resolution failed, continuing without it: %s", exc)
     src = registered_sources(spark)
     cleaned = Sources(*(clean_nan(df) for df in (src.borrowers, src.loans, src.market, src.engagement)))
-    run = RN.write_run(audience_from(cleaned, "borrower", rules), root, fmt=run_format)
+    linked = link(cleaned, "borrower", detect_on=read_sources(spark, sources_root))
+    run = RN.write_run(linked.transform(qualify, rules), root, fmt=run_format)
     return PipelineResult(run, RN.read_run(spark, run.path), resolved_path)
 
 
