@@ -66,33 +66,60 @@ def eligibility_funnel(borrowers: DataFrame, linked: DataFrame, rules: Rules = D
     )
 
 
-def column_profile(name: str, df: DataFrame) -> DataFrame:
-    """Per column: rows, NULLs, NaNs, distinct non-NULL non-NaN values, and the table's repeated rows."""
-    aggs = [F.count(F.lit(1)).alias("__rows"),
-            F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("__distinct_rows")]
-    for i, f in enumerate(df.schema.fields):
+def _cells(name: str, df: DataFrame) -> DataFrame:
+    """One row per (column, value) cell, NULL and NaN left out; values keep their type family."""
+    entries = []
+    for f in df.schema.fields:
         c = F.col(f.name)
         is_double = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        aggs.append(F.count_if(c.isNull()).alias(f"__null{i}"))
-        aggs.append(F.count_if(F.isnan(c)).alias(f"__nan{i}") if is_double else F.lit(0).cast("long").alias(f"__nan{i}"))
+        is_text = isinstance(f.dataType, T.StringType)
         value = F.when(~F.isnan(c), c) if is_double else c
-        aggs.append(F.count_distinct(value).alias(f"__dist{i}"))
-    row = df.agg(*aggs)
+        entries.append(F.struct(
+            F.lit(f.name).alias("column_name"),
+            (value if is_text else F.lit(None).cast("string")).alias("s"),
+            (value.cast("double") if is_double else F.lit(None).cast("double")).alias("d"),
+            (value.cast("long") if not (is_double or is_text) else F.lit(None).cast("long")).alias("n"),
+        ))
+    cells = df.select(F.lit(name).alias("table_name"), F.explode(F.array(*entries)).alias("e")).select(
+        "table_name", "e.*")
+    return cells.where(F.col("s").isNotNull() | F.col("d").isNotNull() | F.col("n").isNotNull())
+
+
+def _counts(name: str, df: DataFrame) -> DataFrame:
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, f in enumerate(df.schema.fields):
+        is_double = isinstance(f.dataType, (T.DoubleType, T.FloatType))
+        aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"__null{i}"))
+        aggs.append((F.count_if(F.isnan(f.name)) if is_double else F.lit(0).cast("long")).alias(f"__nan{i}"))
+    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
     entries = [
         F.struct(
             F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
             F.col("__rows").alias("row_count"), F.col(f"__null{i}").cast("long").alias("null_count"),
-            F.col(f"__nan{i}").cast("long").alias("nan_count"), F.col(f"__dist{i}").cast("long").alias("distinct_count"),
-            (F.col("__rows") - F.col("__distinct_rows")).alias("repeated_rows"),
+            F.col(f"__nan{i}").cast("long").alias("nan_count"),
+            (F.col("__rows") - distinct_rows).alias("repeated_rows"),
         )
         for i, f in enumerate(df.schema.fields)
     ]
-    return row.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
+    return df.agg(*aggs).select(F.explode(F.array(*entries)).alias("r")).select("r.*")
 
 
 def source_quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Column profiles of every table (raw values: NaN is counted, not hidden)."""
-    return reduce(DataFrame.unionByName, [column_profile(n, df) for n, df in tables.items()])
+    """Per column of every table: rows, NULLs, NaNs, distinct values (neither NULL nor NaN), repeated rows.
+
+    Raw values are profiled, so NaN is counted rather than hidden. Distinct
+    values of all columns of all tables come from one de-duplication of
+    ``(table, column, value)`` cells, which removes repeats in every task before
+    the shuffle; the other counts are one plain aggregation per table.
+    """
+    cells = reduce(DataFrame.unionByName, [_cells(n, df) for n, df in tables.items()])
+    distinct = cells.distinct().groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("distinct_count"))
+    counts = reduce(DataFrame.unionByName, [_counts(n, df) for n, df in tables.items()])
+    # Both sides have one row per (table, column): a few dozen rows.
+    return counts.join(distinct, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "row_count", "null_count", "nan_count",
+        F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"), "repeated_rows")
 
 
 def referential_integrity_report(src: Sources) -> DataFrame:
