@@ -105,17 +105,23 @@ def _key_edges(borrowers: DataFrame) -> DataFrame:
 def connected_persons(borrowers: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``borrower_id, component_id, component_size``: persons linked through shared email or phone keys.
 
-    Round: every key takes the smallest label of its members; every borrower
-    takes the smallest label of its keys; then labels jump to their label's
-    label. It stops when no label changes, so chains of any length are followed.
-    Each round's labels are stored as a table to cut the lineage.
+    Borrowers without a key shared with someone else are components of one.
+    For the rest, a round lets every key take the smallest label of its
+    members, every borrower the smallest label of its keys, and then every
+    label jump to its label's label. It stops when no label changes, so chains
+    of any length are followed. Each round's labels are stored as a table to
+    cut the lineage.
     """
-    edges = materialize(_key_edges(borrowers), "person-edges")
+    all_edges = _key_edges(borrowers)
+    # Only keys held by two or more borrowers can link anyone; everybody else is alone
+    # from the start, so the rounds run over the (usually small) linked part only.
+    shared = (all_edges.groupBy("key").agg(F.count(F.lit(1)).alias("members"))
+              .where(F.col("members") >= 2).select("key"))
+    edges = materialize(skew_join(all_edges, shared, ["key"], "left_semi"), "person-edges")
     hot = find_hot_keys(edges, ["key"])
     threshold = hot_key_threshold(borrowers)
-    labels = (borrowers.where(F.col("borrower_id").isNotNull()).select("borrower_id").distinct()
-              .withColumn("label", F.col("borrower_id")))
-    labels = materialize(labels, "person-labels")
+    labels = materialize(edges.select("borrower_id").distinct().withColumn("label", F.col("borrower_id")),
+                         "person-labels")
     hot_labels: list[tuple] = []
     for _ in range(max_rounds):
         key_labels = (edges.join(labels, "borrower_id", "inner")
@@ -146,6 +152,9 @@ def connected_persons(borrowers: DataFrame, max_rounds: int = 1000) -> DataFrame
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (skew_join(labels, sizes, ["label"], "inner")
+    everyone = borrowers.where(F.col("borrower_id").isNotNull()).select("borrower_id").distinct()
+    final = (everyone.join(labels, "borrower_id", "left")
+             .select("borrower_id", F.coalesce("label", "borrower_id").alias("label")))
+    sizes = final.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    return (skew_join(final, sizes, ["label"], "inner", hot=hot_labels)
             .select("borrower_id", F.col("label").alias("component_id"), F.col("component_size").cast("long")))
