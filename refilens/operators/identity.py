@@ -5,8 +5,7 @@
   non-empty, form one entity; ``match_id`` is the smallest ``borrower_id`` in it.
   One AND rule is an equivalence relation, so this is a grouping, not a graph.
 * ``connected_persons``: borrowers linked by a shared email key **or** phone key,
-  transitively: connected components by iterative minimum-label propagation
-  through the keys, with pointer jumping, checkpointed every round.
+  transitively: connected components over one link per key holder.
 * ``dedupe_by_identity``: one audience row per entity.
 
 Every grouping is an aggregation (partial per task); every join back to the
@@ -16,15 +15,15 @@ placeholder e-mail) can hold a large share of all records.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refilens.functions import columns as C
-from refilens.operators.joins import find_hot_keys, hot_key_threshold, skew_join
-from refilens.sources.storage import materialize
+from refilens.operators.components import connected_components
+from refilens.operators.joins import skew_join
+from refilens.sources.storage import Scratch
 
 MATCH_RULE = "ExactMatch"
 RESOLVED_COLUMNS = ("borrower_id", "email", "phone", "property_id", "match_id", "match_rule")
@@ -93,68 +92,34 @@ def dedupe_by_identity(audience: DataFrame, resolved: DataFrame, *, hot: list[tu
     return best.select("match_id", "b.row.*")
 
 
-def _key_edges(borrowers: DataFrame) -> DataFrame:
+def _keys_held(borrowers: DataFrame) -> DataFrame:
     keyed = identity_keys(borrowers)
     email = keyed.where(F.col("email_key").isNotNull()).select(
         "borrower_id", F.concat(F.lit("e:"), F.col("email_key")).alias("key"))
     phone = keyed.where(F.col("phone_key").isNotNull()).select(
         "borrower_id", F.concat(F.lit("p:"), F.col("phone_key")).alias("key"))
-    return email.unionByName(phone).distinct()
+    return email.unionByName(phone).where(F.col("borrower_id").isNotNull()).distinct()
 
 
-def connected_persons(borrowers: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_persons(borrowers: DataFrame) -> DataFrame:
     """``borrower_id, component_id, component_size``: persons linked through shared email or phone keys.
 
-    Borrowers without a key shared with someone else are components of one.
-    For the rest, a round lets every key take the smallest label of its
-    members, every borrower the smallest label of its keys, and then every
-    label jump to its label's label. It stops when no label changes, so chains
-    of any length are followed. Each round's labels are stored as a table to
-    cut the lineage.
+    Every holder of a key is linked to the key's smallest borrower id: one link per
+    holder, however many share the key. Chains of any length are followed to the
+    end. Borrowers without a shared key are components of one.
     """
-    all_edges = _key_edges(borrowers)
-    # Only keys held by two or more borrowers can link anyone; everybody else is alone
-    # from the start, so the rounds run over the (usually small) linked part only.
-    shared = (all_edges.groupBy("key").agg(F.count(F.lit(1)).alias("members"))
-              .where(F.col("members") >= 2).select("key"))
-    edges = materialize(skew_join(all_edges, shared, ["key"], "left_semi"), "person-edges")
-    hot = find_hot_keys(edges, ["key"])
-    threshold = hot_key_threshold(borrowers)
-    labels = materialize(edges.select("borrower_id").distinct().withColumn("label", F.col("borrower_id")),
-                         "person-labels")
-    hot_labels: list[tuple] = []
-    for _ in range(max_rounds):
-        key_labels = (edges.join(labels, "borrower_id", "inner")
-                      .groupBy("key").agg(F.min("label").alias("key_label")))
-        via_keys = (skew_join(edges, key_labels, ["key"], "inner", hot=hot)
-                    .groupBy("borrower_id").agg(F.min("key_label").alias("via_key")))
-        stepped = (labels.join(via_keys, "borrower_id", "left")
-                   .select("borrower_id", F.col("label").alias("old_label"),
-                           F.least("label", F.coalesce("via_key", "label")).alias("label")))
-        # Pointer jumping: take the label of the current label. Many borrowers share a
-        # label, so the lookup side is keyed by label and joined skew-aware (labels only
-        # merge, so last round's crowded labels are the ones to split).
-        lookup = stepped.select(F.col("borrower_id").alias("label"), F.col("label").alias("jumped"))
-        jumped = (skew_join(stepped, lookup, ["label"], "left", hot=hot_labels)
-                  .select("borrower_id", "old_label",
-                          F.least("label", F.coalesce("jumped", "label")).alias("label")))
-        jumped = materialize(jumped, "person-labels")
-        # One pass over the stored round: rows that changed, and labels crowded enough to split.
-        per_label = jumped.groupBy("label").agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") != F.col("old_label")).alias("changed"))
-        summary = per_label.agg(
-            F.sum("changed").alias("changed"),
-            F.collect_list(F.when(F.col("n") > threshold, F.struct("label", "n"))).alias("crowded"),
-        ).first()
-        hot_labels = [(r["label"], int(math.ceil(r["n"] / threshold))) for r in summary["crowded"]]
-        labels = jumped.select("borrower_id", "label")
-        if not summary["changed"]:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    scratch = Scratch(borrowers.sparkSession, "persons")
+    held = scratch.store(_keys_held(borrowers), "keys-held")
+    first = scratch.store(
+        held.groupBy("key").agg(F.min("borrower_id").alias("first"), F.count(F.lit(1)).alias("holders"))
+        .where(F.col("holders") >= 2).select("key", "first"), "first-holders")
+    links = held.join(first, "key").where(F.col("borrower_id") != F.col("first"))
+    components = connected_components(links, "borrower_id", "first")
+    scratch.drop("keys-held", "first-holders")
     everyone = borrowers.where(F.col("borrower_id").isNotNull()).select("borrower_id").distinct()
-    final = (everyone.join(labels, "borrower_id", "left")
-             .select("borrower_id", F.coalesce("label", "borrower_id").alias("label")))
-    sizes = final.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (skew_join(final, sizes, ["label"], "inner", hot=hot_labels)
-            .select("borrower_id", F.col("label").alias("component_id"), F.col("component_size").cast("long")))
+    final = scratch.store(
+        everyone.join(components.withColumnRenamed("node", "borrower_id"), "borrower_id", "left")
+        .select("borrower_id", F.coalesce("component", "borrower_id").alias("component_id")), "components")
+    sizes = scratch.store(
+        final.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")), "sizes")
+    return final.join(sizes, "component_id").select("borrower_id", "component_id", "component_size")

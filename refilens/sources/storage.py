@@ -48,3 +48,30 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = work_root(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder of any store Spark can reach; callers pass only folders they made themselves."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+class Scratch:
+    """One job's intermediate tables, in a new folder under the shared checkpoint folder.
+
+    ``store`` writes and reads back like ``materialize``; ``drop`` deletes a table
+    that no later step reads, so long loops do not fill the store.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = work_root(spark, name)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            remove_folder(self.spark, f"{self.root}/{name}")
