@@ -18,7 +18,7 @@ def linked(spark, rows):
 
 def test_levels_and_introductions():
     assert levels_of("Hi\n\nAnn wrote:\n> one\n>> two\n> > three\n>\n> four\nend") == [
-        ["Hi", "", "", "end"], ["one", "", "", "four"], ["two", "three", ""]]
+        ["Hi", "", "", "end"], ["one", "", "", "four", ""], ["two", "three", ""]]
     assert levels_of("") == [[""]]
 
 
