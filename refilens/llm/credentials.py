@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refilens.llm.batches import in_small_batches
 from refilens.sources.tables import read_table
 
 SCOPE_CHARS = 200  # how far apart the parts of one credential may be
@@ -90,7 +91,7 @@ def credential_spans(text_col: str = "text", reach: int = SCOPE_CHARS) -> Column
 
 def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, found``: one row per input row, with the spans of all credentials in its whole text."""
-    return docs.select(F.col(id_col).alias("doc_id"), credential_spans(text_col).alias("found"))
+    return in_small_batches(docs).select(F.col(id_col).alias("doc_id"), credential_spans(text_col).alias("found"))
 
 
 def document_credentials(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refilens.llm.batches import in_small_batches
 from refilens.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -119,7 +120,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", *
     Rows without a language or without letters teach nothing. The sample never
     exceeds twice ``sample_rows``, and only its features come to the driver.
     """
-    known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    known = in_small_batches(labelled).where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     counts = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
     share = F.lit(0.0)
     for language, count in counts.items():

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from refilens.llm.batches import in_small_batches
 from refilens.sources.storage import Scratch
 from refilens.sources.tables import read_table
 
@@ -77,7 +78,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         later.where("first <= last").groupBy("doc")
         .agg(F.collect_set(F.struct("first", "last")).alias("spans"))
         .select(F.col("doc").alias("removed_doc"), F.col("spans").alias("removed_spans")), "removed")
-    joined = docs.join(removed, document_key(id_col, text_col) == F.col("removed_doc"), "left")
+    joined = in_small_batches(docs).join(removed, document_key(id_col, text_col) == F.col("removed_doc"), "left")
     cleaned = _without_lines(F.col(text_col), F.col("removed_spans"))
     return joined.select(*[cleaned.alias(c) if c == text_col else docs[c] for c in docs.columns])
 

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refilens.llm.batches import in_small_batches
 from refilens.llm.tokens import tokenizer_path, word_encoder
 from refilens.sources.storage import Scratch
 from refilens.sources.tables import read_table
@@ -121,7 +122,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", tex
             made = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "part", "nth"])
             yield made.astype({"doc_id": "Int64"})
 
-    named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    named = in_small_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return named.mapInPandas(pieces, PIECE_SCHEMA)
 
 

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refilens.llm.batches import in_small_batches
 from refilens.sources.storage import Scratch
 
 _QUOTED = re.compile(r"\s*((?:>\s?)+)(.*)", re.DOTALL)
@@ -135,7 +136,7 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: s
 
     scratch = Scratch(messages.sparkSession, "messages")
     parsed = scratch.store(
-        messages.select(F.col(id_col).cast("long").alias("message_id"), F.col(role_col).alias("role"),
+        in_small_batches(messages).select(F.col(id_col).cast("long").alias("message_id"), F.col(role_col).alias("role"),
                         parts(F.col(text_col)).alias("p")).select("message_id", "role", "p.*"), "parsed")
     threads = reply_levels(answered_messages(parsed.where(F.col("message_id").isNotNull())))
     return parsed.join(threads, "message_id", "left").select(

@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refilens.llm.batches import in_small_batches
 from refilens.operators.components import connected_components
 from refilens.sources.storage import Scratch
 from refilens.sources.tables import read_table
@@ -74,7 +75,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def bits(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select(F.col(id_col).alias("doc_id"), bits(F.col(text_col).cast("binary")).alias("bits"))
+    return in_small_batches(docs).select(F.col(id_col).alias("doc_id"), bits(F.col(text_col).cast("binary")).alias("bits"))
 
 
 def _remainders(words: np.ndarray) -> np.ndarray:

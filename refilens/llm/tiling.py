@@ -22,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refilens.llm.batches import in_small_batches
 from refilens.sources.tables import read_table
 
 SEED_WORDS = 5
@@ -167,7 +168,7 @@ def contained_items(text_col: str, benchmark: DataFrame, *, item_id_col: str = "
     Null and empty texts contain nothing. Items of fewer words than a seed are too
     short to be told from ordinary prose and are never found.
     """
-    sc = benchmark.sparkSession.sparkContext
+    sc = in_small_batches(benchmark).sparkSession.sparkContext
     schema = "array<struct<item_id: bigint, coverage: double>>"
     found = [F.array().cast(schema)]
     for block in item_blocks(benchmark, item_id_col, item_text_col, block_chars):

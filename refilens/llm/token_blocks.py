@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refilens.llm.batches import in_small_batches
 from refilens.llm.tokens import tokenizer_path, word_encoder
 from refilens.sources.storage import work_root
 from refilens.sources.tables import read_table
@@ -163,7 +164,7 @@ def token_blocks(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", tex
         if ids:
             yield block()
 
-    named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    named = in_small_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     ordered = named.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return ordered.mapInPandas(blocks, BLOCK_SCHEMA)
 
