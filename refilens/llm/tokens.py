@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 # How the tokenizers cut Latin-1 text, with and without ids for white space.
 _LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
