@@ -15,7 +15,9 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 200_000
+# A word that is not cached is put together from pieces; only a piece that is not cached must be encoded.
+CACHED_WORDS = 150_000
+CACHED_PIECES = 700_000
 
 # How the tokenizers cut Latin-1 text, with and without ids for white space.
 _LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
@@ -55,14 +57,15 @@ class WordEncoder:
     Strings that look like special tokens are ordinary text.
     """
 
-    def __init__(self, path: str, width: int = 4, cached_words: int = CACHED_WORDS):
+    def __init__(self, path: str, width: int = 4, cached_words: int = CACHED_WORDS,
+                 cached_pieces: int = CACHED_PIECES):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         if self.tokenizer.get_vocab_size() > 1 << 8 * width:
             raise ValueError(f"{width} bytes do not hold the ids of {path}")
         self.width = width
         self.spaced = self.encode_plainly("a  a") != self.encode_plainly("a a")
-        self.pieces = _Lookup(self.encode_plainly, cached_words)
+        self.pieces = _Lookup(self.encode_plainly, cached_pieces)
         self.words = _Lookup(self._word, cached_words)
 
     def pack(self, ids: Sequence[int]) -> bytes:
