@@ -23,9 +23,9 @@ from refilens.operators import ranking as R
 from refilens.operators.linking import link
 from refilens.plans.audience_jobs import QUALIFIED_AUDIENCE_SQL, bi_dataset, qualified_audience, qualifying_sources
 from refilens.plans.sql_fragments import ANALYSED_CTE, LINKED_WIDE_CTE, flag_sql, round2_sql
-from refilens.sources.exports import export_reports, pinned, write_csv
+from refilens.sources.exports import export_reports, write_csv
 from refilens.sources.schemas import WIDE_COLUMNS
-from refilens.sources.storage import work_root
+from refilens.sources.storage import materialize, work_root
 from refilens.sources.tables import Sources
 
 ANALYSED_COLUMNS = (
@@ -75,7 +75,7 @@ ANALYSED_DATASET_EXPORT_SQL = _ANALYSED_WITH + "SELECT * FROM analysed_binned"
 def analysed_dataset_export(spark: SparkSession, root: str, out_dir: str | None = None,
                             rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Build the analysed dataset and write it with the per-tier summary and the top 20 as CSV."""
-    analysed = pinned(analysed_dataset(spark, root, rules))
+    analysed = materialize(analysed_dataset(spark, root, rules), "analysed")
     export_reports(analysed, M.category_summary(analysed), top_opportunities_of(analysed, 20),
                    out_dir or work_root(spark, "reports"))
     return analysed
@@ -358,7 +358,7 @@ def campaign_rows(audience: DataFrame, routes: Sequence[TierRoute] = DEFAULT_ROU
 
 def campaign_extract(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The outreach platform import, written as CSV with one folder per segment."""
-    rows = pinned(campaign_rows(qualified_audience(spark, root)))
+    rows = materialize(campaign_rows(qualified_audience(spark, root)), "campaign")
     write_csv(rows, out_dir or work_root(spark, "campaign-extract"), partition_by=("segment",))
     return rows
 

@@ -23,8 +23,8 @@ from refilens.operators.linking import link, strict_columns
 from refilens.plans.audience_jobs import QUALIFIED_AUDIENCE_SQL, qualified_audience
 from refilens.plans.sql_fragments import LINKED_STRICT_CTE, flag_sql, round2_sql
 from refilens.sources import runs as RN
-from refilens.sources.exports import pinned, write_json
-from refilens.sources.storage import work_root
+from refilens.sources.exports import write_json
+from refilens.sources.storage import materialize, work_root
 from refilens.sources.tables import read_sources
 
 
@@ -72,7 +72,8 @@ def dashboard_records_of(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_records_json(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The dashboard records (15 columns, cents), also written as one JSON object per line."""
-    records = pinned(dashboard_records_of(spark, root))
+    records = materialize(dashboard_records_of(spark, root), "records").orderBy(
+        F.col("monthly_savings_est").desc_nulls_last(), F.col("borrower_id").asc_nulls_last())
     write_json(records, out_dir or work_root(spark, "dashboard-records"))
     return records
 
@@ -151,7 +152,7 @@ CHANNEL_COUNTS_SQL = _RECORDS_CTE + " UNION ALL ".join(
 def dashboard_tables(records: DataFrame, flt: DashboardFilter = DashboardFilter(), rules: Rules = DEFAULT_RULES,
                      top: int = 10) -> dict[str, DataFrame]:
     """Every panel of the page for one filter set: KPIs, tier counts, points, top list, grid, channels."""
-    chosen = pinned(D.apply_filter(records, flt))
+    chosen = materialize(D.apply_filter(records, flt), "chosen-records")
     banded = chosen.withColumns({
         "ltv_bin": C.ltv_band("ltv_ratio", bounded=False, rules=rules),
         "rate_spread_bin": C.spread_band("rate_spread", bounded=False, rules=rules),

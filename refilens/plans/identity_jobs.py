@@ -11,7 +11,6 @@ from refilens.operators import identity as I
 from refilens.operators.joins import find_hot_keys
 from refilens.plans.audience_jobs import QUALIFIED_AUDIENCE_SQL, qualified_audience
 from refilens.plans.sql_fragments import flag_sql
-from refilens.sources.exports import pinned
 from refilens.sources.storage import work_root
 from refilens.sources.tables import read_table
 
@@ -36,9 +35,9 @@ FROM k
 
 def identity_resolution(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Records equal on email and phone grouped into entities; written to the resolved zone."""
-    resolved = pinned(I.resolve_identities(read_table(spark, root, "borrower_information")))
-    I.write_resolved(resolved, out_root or work_root(spark, "identity"))
-    return resolved
+    resolved = I.resolve_identities(read_table(spark, root, "borrower_information"))
+    path = I.write_resolved(resolved, out_root or work_root(spark, "identity"))
+    return spark.read.schema(resolved.schema).parquet(path)
 
 
 IDENTITY_RESOLUTION_SQL = """
@@ -54,9 +53,8 @@ FROM d LEFT JOIN g ON d.email = g.email AND d.phone = g.phone
 def hashed_identity_export(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Resolved identities with email and phone replaced by SHA-256 digests, written for sharing."""
     resolved = I.resolve_identities(read_table(spark, root, "borrower_information"))
-    hashed = pinned(I.hash_fields(resolved, ("email", "phone")))
-    hashed.write.mode("overwrite").parquet(f"{(out_root or work_root(spark, 'identity')).rstrip('/')}/resolved")
-    return hashed
+    path = I.write_resolved(resolved, out_root or work_root(spark, "identity"), hashed=("email", "phone"))
+    return spark.read.schema(resolved.schema).parquet(path)
 
 
 HASHED_IDENTITY_EXPORT_SQL = f"""

@@ -11,6 +11,7 @@ from refilens.operators import outreach as O
 from refilens.operators.joins import find_hot_keys
 from refilens.operators.linking import link
 from refilens.plans.audience_jobs import LINKED_WIDE_SQL, QUALIFIED_AUDIENCE_SQL, qualified_audience
+from refilens.sources.storage import materialize
 from refilens.sources.tables import read_sources, read_table
 
 SUPPRESSION_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -85,8 +86,8 @@ def conversion_propensity(spark: SparkSession, root: str, rules: Rules = DEFAULT
     engagement flags as features.
     """
     src = read_sources(spark, root)
-    examples = O.propensity_examples(read_table(spark, root, "campaign_responses"), src.borrowers,
-                                     src.engagement, rules).persist()
+    examples = materialize(O.propensity_examples(read_table(spark, root, "campaign_responses"), src.borrowers,
+                                                 src.engagement, rules), "propensity-examples")
     model = O.fit_propensity(examples)
     return O.score_propensity(model, examples)
 

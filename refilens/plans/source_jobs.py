@@ -14,7 +14,7 @@ from refilens.sources import runs as RN
 from refilens.sources.exports import write_csv
 from refilens.sources.landing import run_sql
 from refilens.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
-from refilens.sources.storage import work_root
+from refilens.sources.storage import materialize, work_root
 from refilens.sources.tables import read_sources, read_table
 
 
@@ -59,7 +59,7 @@ def ad_hoc_sql(spark: SparkSession, root: str, query: str | None = None, out: st
         df.createOrReplaceTempView(name)
     unified_view(spark, root)
     query = query or DEFAULT_AD_HOC_SQL
-    result = run_sql(spark, query)
+    result = materialize(run_sql(spark, query), "sql-rows")
     write_csv(result, out or work_root(spark, "sql-result"))
     return result
 

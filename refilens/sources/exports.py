@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 # Quotes inside fields are doubled; NULL is an empty field and '' is written as "".
@@ -28,11 +27,6 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def pinned(df: DataFrame) -> DataFrame:
-    """Keep a result that is both written and returned, so it is computed once."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def export_reports(analysed: DataFrame, summary: DataFrame, top: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the analysed dataset, the per-tier summary and the top list as three CSV folders."""
     root = out_dir.rstrip("/")
