@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 # A key with more rows than this is split across ceil(rows / threshold) tasks.
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 HOT_KEY_CONF = "refilens.skew.hotKeyRows"
+NULL_KEY_SALTS = 4096
 SUPPORTED_JOINS = ("inner", "left", "left_semi", "left_anti")
 _SALT = "__salt"
 _SALTS = "__salts"
@@ -38,33 +39,19 @@ def hot_key_threshold(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_HOT_KEY_ROWS
 
 
-# Hot keys found per (plan, keys, threshold) in this process. A stale entry only
-# changes which keys are split, never the join result, so reuse is always safe.
-_HOT_KEY_CACHE: dict[tuple, list[tuple]] = {}
-_HOT_KEY_CACHE_SIZE = 256
-
-
 def find_hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> list[tuple]:
     """Keys holding more than ``min_rows`` rows, with the number of salts each needs.
 
     The count is a partial (map-side) aggregation, and the result has at most
-    rows(df) / min_rows entries, so it is safe to bring to the driver. Results
-    are remembered per plan, so repeated jobs over the same tables skip the pass.
+    rows(df) / min_rows entries, so it is safe to bring to the driver.
     """
     min_rows = min_rows or hot_key_threshold(df)
-    cache_key = (df.semanticHash(), tuple(keys), min_rows)
-    if cache_key in _HOT_KEY_CACHE:
-        return _HOT_KEY_CACHE[cache_key]
     counts = (
         df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
         .groupBy(*keys).count()
         .where(F.col("count") > F.lit(min_rows))
     )
-    hot = [(*(row[k] for k in keys), int(math.ceil(row["count"] / min_rows))) for row in counts.collect()]
-    if len(_HOT_KEY_CACHE) >= _HOT_KEY_CACHE_SIZE:
-        _HOT_KEY_CACHE.clear()
-    _HOT_KEY_CACHE[cache_key] = hot
-    return hot
+    return [(*(row[k] for k in keys), int(math.ceil(row["count"] / min_rows))) for row in counts.collect()]
 
 
 def skew_join(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *,
@@ -83,8 +70,15 @@ def skew_join(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
         raise ValueError(f"skew_join supports {SUPPORTED_JOINS}, not {how!r}")
     if hot is None:
         hot = find_hot_keys(detect_on if detect_on is not None else big, keys, min_rows)
+    # Rows with a null key match nothing. Where they are kept, they spread over these many salts.
+    no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    spread = F.xxhash64(*[F.col(c) for c in big.columns], F.spark_partition_id())
+    keeps_nulls = how in ("left", "left_anti")
     if not hot:
-        return big.join(other, keys, how)
+        if not keeps_nulls:
+            return big.join(other, keys, how)
+        salted = big.withColumn(_SALT, F.when(no_key, F.pmod(spread, F.lit(NULL_KEY_SALTS)).cast("int")).otherwise(0))
+        return salted.join(other.withColumn(_SALT, F.lit(0)), keys + [_SALT], how).drop(_SALT)
     spark = big.sparkSession
     key_fields = [big.schema[k] for k in keys]
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in key_fields]
@@ -93,9 +87,9 @@ def skew_join(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     hot_df = F.broadcast(spark.createDataFrame([tuple(h) for h in hot], schema))
     salted_big = (
         big.join(hot_df, keys, "left")
-        .withColumn(_SALT, F.when(F.col(_SALTS).isNull(), F.lit(0))
-                    .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in big.columns], F.spark_partition_id()),
-                                      F.col(_SALTS)).cast("int")))
+        .withColumn(_SALT, F.when(no_key, F.pmod(spread, F.lit(NULL_KEY_SALTS)).cast("int"))
+                    .when(F.col(_SALTS).isNull(), F.lit(0))
+                    .otherwise(F.pmod(spread, F.col(_SALTS)).cast("int")))
         .drop(_SALTS)
     )
     salted_other = (

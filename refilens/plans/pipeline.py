@@ -22,7 +22,8 @@ from refilens.operators.audience import qualify
 from refilens.operators.linking import link
 from refilens.plans.audience_jobs import audience_from
 from refilens.sources import runs as RN
-from refilens.sources.landing import land_raw, register_sources, registered_sources
+from refilens.sources.landing import land_raw, register_sources
+from refilens.sources.schemas import SOURCE_TABLES
 from refilens.sources.tables import Sources, clean_nan, read_sources
 
 log = logging.getLogger(__name__)
@@ -48,8 +49,7 @@ def run_pipeline(spark: SparkSession, sources_root: str, root: str, *, rules: Ru
             resolved_path = I.write_resolved(I.resolve_identities(registered["borrower_information"]), root)
         except Exception as exc:  # matching is optional: report and go on
             log.warning("identity resolution failed, continuing without it: %s", exc)
-    src = registered_sources(spark)
-    cleaned = Sources(*(clean_nan(df) for df in (src.borrowers, src.loans, src.market, src.engagement)))
+    cleaned = Sources(*(clean_nan(registered[t]) for t in SOURCE_TABLES))
     linked = link(cleaned, "borrower", detect_on=read_sources(spark, sources_root))
     run = RN.write_run(linked.transform(qualify, rules), root, fmt=run_format)
     return PipelineResult(run, RN.read_run(spark, run.path), resolved_path)

@@ -12,22 +12,23 @@ from refilens.functions.rules import DEFAULT_RULES, Rules
 from refilens.plans.market_jobs import MARKET_UPSERT_SQL
 from refilens.plans.sql_fragments import CLEAN_LOANS, ELIGIBLE_WHERE, TIER_CASE
 from refilens.sources import runs as RN
-from refilens.sources.storage import work_root
-from refilens.sources.tables import read_sources, read_table
+from refilens.sources.storage import is_folder, work_root
+from refilens.sources.tables import read_sources, read_table, table_path
 from refilens.streaming import market_refresh as MR
 from refilens.streaming import responses as RS
 
 
-def _feed(root: str, table: str) -> tuple[str, str]:
-    """The folder holding ``<table>.parquet`` and a filter that picks only that file."""
-    return root.rstrip("/"), f"{table}.parquet"
+def _feed(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
+    """The table's folder of part files; for a single file, the folder it is in and a filter on its name."""
+    path = table_path(root, table)
+    return (path, None) if is_folder(spark, path) else (root.rstrip("/"), f"{table}.parquet")
 
 
 def market_refresh_stream(spark: SparkSession, root: str, out_root: str | None = None,
                           rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Stream the market revisions, publishing a refreshed audience per batch; returns the latest run."""
     out_root = out_root or work_root(spark, "market-refresh")
-    feed_dir, glob = _feed(root, "market_rate_updates")
+    feed_dir, glob = _feed(spark, root, "market_rate_updates")
     query = MR.start_market_refresh(
         spark, feed_dir, sources=read_sources(spark, root),
         base_market=read_table(spark, root, "market_equity", raw=True), root=out_root, file_glob=glob, rules=rules)
@@ -54,7 +55,7 @@ FROM linked WHERE {ELIGIBLE_WHERE}
 def response_stream_rollup(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Stream the outreach results into running counts per campaign, channel and contact day."""
     out_root = out_root or work_root(spark, "response-rollup")
-    feed_dir, glob = _feed(root, "campaign_responses")
+    feed_dir, glob = _feed(spark, root, "campaign_responses")
     query = RS.start_response_rollup(spark, feed_dir, out_root, file_glob=glob)
     query.awaitTermination()
     return RS.read_rollup(spark, out_root)

@@ -78,6 +78,12 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
         raise
 
 
+def find_run(spark: SparkSession, root: str, run_id: str) -> RunInfo | None:
+    """The published run of this id, if there is one."""
+    row = read_manifest(spark, root).where(F.col("run_id") == run_id).orderBy(F.desc("modified")).first()
+    return RunInfo(*(row[c] for c in ("run_id", "path", "is_fallback", "modified", "row_count"))) if row else None
+
+
 def latest_run(runs: DataFrame, *, skip_empty: bool = False, extension: str = ".csv") -> DataFrame:
     """The output the dashboard should read: newest primary run, else newest fallback.
 

@@ -56,6 +56,13 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any store Spark can reach is a folder."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(hadoop_path) and store.getFileStatus(hadoop_path).isDirectory()
+
+
 class Scratch:
     """One job's intermediate tables, in a new folder under the shared checkpoint folder.
 

@@ -8,7 +8,7 @@ newest revision changed. ``foreachBatch`` then
 1. stores those changes under ``revisions/batch_id=<n>`` (overwritten on replay),
 2. rebuilds the effective market table from every stored change up to ``n``,
 3. recomputes the audience and publishes it as run ``market-refresh-<n>``,
-   overwriting a replayed batch's output, then appends the manifest row.
+   unless that run is published already, and then appends the manifest row.
 
 Restarting from the checkpoint neither loses nor repeats a batch: the state
 store and the batch-keyed outputs are both exactly-once.
@@ -48,6 +48,9 @@ def refresh_batch(changed: DataFrame, batch_id: int, *, sources: Sources, base_m
                   rules: Rules = DEFAULT_RULES, fmt: str = "parquet") -> RN.RunInfo:
     """Handle one micro-batch of changed newest revisions; idempotent for a replayed ``batch_id``."""
     spark = changed.sparkSession
+    published = RN.find_run(spark, root, run_id_for(batch_id))
+    if published:  # the batch was finished before a restart; its output stays as it is
+        return published
     changed.write.mode("overwrite").parquet(f"{revisions_path(root)}/batch_id={batch_id}")
     market = MK.apply_revisions(base_market, _newest_so_far(spark, root, batch_id, changed.schema))
     audience = audience_from(sources.with_market(clean_nan(market)), "borrower", rules)
