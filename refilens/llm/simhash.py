@@ -175,7 +175,9 @@ def keep_first_of_group(docs: DataFrame, **options) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "first-of-group")
     groups = scratch.store(near_duplicates(docs, **options).select("doc_id", "component_id"), "groups")
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    # Stored, so that its size is known: Spark broadcasts a small one and need not shuffle the texts.
+    later = scratch.store(
+        groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "later")
     kept = docs.join(later, "doc_id", "left_anti").select(docs.columns)
     repeated = groups.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
