@@ -78,7 +78,9 @@ def skew_join(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
         if not keeps_nulls:
             return big.join(other, keys, how)
         salted = big.withColumn(_SALT, F.when(no_key, F.pmod(spread, F.lit(NULL_KEY_SALTS)).cast("int")).otherwise(0))
-        return salted.join(other.withColumn(_SALT, F.lit(0)), keys + [_SALT], how).drop(_SALT)
+        # Always 0, but not a literal: the optimiser would take a constant out of the join's keys.
+        zero = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(1)).cast("int")
+        return salted.join(other.withColumn(_SALT, zero), keys + [_SALT], how).drop(_SALT)
     spark = big.sparkSession
     key_fields = [big.schema[k] for k in keys]
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in key_fields]
