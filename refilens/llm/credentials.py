@@ -10,7 +10,6 @@ more than a sort.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from bisect import bisect_left
 
@@ -100,9 +99,12 @@ def document_credentials(spark: SparkSession, root: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(found, lambda s: s["kind"].isin(*kinds))
+
     found, base = F.col("found"), KINDS[:3]
     return find_credentials(read_table(spark, root, "documents")).select(
         "doc_id",
-        *[F.size(F.filter(found, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in base],
-        F.sha2(joined(F.filter(found, lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(joined(of_kinds(*base)), 256).alias("base_sha256"),
         joined(found).alias("spans"))
