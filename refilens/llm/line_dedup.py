@@ -78,7 +78,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         later.where("first <= last").groupBy("doc")
         .agg(F.collect_set(F.struct("first", "last")).alias("spans"))
         .select(F.col("doc").alias("removed_doc"), F.col("spans").alias("removed_spans")), "removed")
-    joined = in_small_batches(docs).join(removed, document_key(id_col, text_col) == F.col("removed_doc"), "left")
+    # The spans grow with the corpus, so they are merged with the texts at every size, never broadcast.
+    joined = in_small_batches(docs).join(
+        removed.hint("merge"), document_key(id_col, text_col) == F.col("removed_doc"), "left")
     cleaned = _without_lines(F.col(text_col), F.col("removed_spans"))
     return joined.select(*[cleaned.alias(c) if c == text_col else docs[c] for c in docs.columns])
 
