@@ -59,20 +59,36 @@ def fill_defaults(df: DataFrame) -> DataFrame:
 
 def dashboard_dataset(audience: DataFrame, strict_linked: DataFrame, rules: Rules = DEFAULT_RULES, *,
                       hot: list[tuple] | None = None) -> DataFrame:
-    """Latest audience conformed, enriched, coerced, cleaned and sorted by savings.
+    """Latest audience conformed, enriched, coerced and cleaned, in no particular order.
 
     Enrichment joins every strict-linked row of the same borrower (n audience rows
     and m matches give n x m rows); audience rows without a match keep NULLs.
     """
     conformed = conform(audience, rules)
     enriched = enrich(conformed, strict_linked, ("borrower_id",), ENRICH_COLUMNS, hot=hot)
-    cleaned = (
+    return (
         enriched.transform(fill_defaults)
         .transform(A.parse_flags, rules)
         .transform(A.drop_incomplete)
         .select(*DATASET_COLUMNS)
     )
-    return cleaned.orderBy(F.col("monthly_savings_est").desc(), F.col("borrower_id").asc(), tie_spreader(cleaned))
+
+
+def largest_savings_first(dataset: DataFrame) -> DataFrame:
+    """The dataset in the order the page lists it."""
+    return dataset.orderBy(F.col("monthly_savings_est").desc(), F.col("borrower_id").asc(), tie_spreader(dataset))
+
+
+def complete_run(run: DataFrame, strict_linked: DataFrame, rules: Rules = DEFAULT_RULES, *,
+                 hot: list[tuple] | None = None) -> DataFrame:
+    """The display columns of a run that brings some of them: its own values stay, gaps come from the sources.
+
+    Nothing is computed anew after filling. Each source row of a borrower gives a row.
+    """
+    lookup = strict_linked.withColumn("full_name", C.full_name())
+    take = [c for c in DASHBOARD_RECORD_COLUMNS if c in lookup.columns]
+    return (enrich(run, lookup, ("borrower_id",), take, hot=hot)
+            .transform(A.parse_flags, rules).select(*DASHBOARD_RECORD_COLUMNS))
 
 
 def dashboard_records(dataset: DataFrame) -> DataFrame:

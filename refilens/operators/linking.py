@@ -87,13 +87,17 @@ def strict_columns(linked: DataFrame) -> DataFrame:
 
 def enrich(audience: DataFrame, lookup: DataFrame, key: Sequence[str] = ("borrower_id",),
            take: Sequence[str] = (), *, hot: Sequence[tuple] | None = None) -> DataFrame:
-    """Left-join ``lookup`` on ``key`` and add its ``take`` columns; audience rows without a match keep NULLs.
+    """Left-join ``lookup`` on ``key`` and add its ``take`` columns; audience rows without a match stay.
 
+    A column that the audience has already keeps its values, and only its NULLs are filled.
     n audience rows and m lookup rows of one key give n x m rows. ``hot`` as in ``skew_join``.
     """
-    keep = [c for c in audience.columns if c not in take or c in key]
-    lk = lookup.select(*key, *[c for c in take if c not in key])
-    return skew_join(audience.select(*keep), lk, list(key), "left", hot=hot)
+    take = [c for c in take if c not in key]
+    own = [c for c in take if c in audience.columns]
+    found = lookup.select(*key, *[F.col(c).alias(f"__found_{c}") if c in own else F.col(c) for c in take])
+    joined = skew_join(audience, found, list(key), "left", hot=hot)
+    return joined.select(*[F.coalesce(c, f"__found_{c}").alias(c) if c in own else F.col(c) for c in audience.columns],
+                         *[c for c in take if c not in own])
 
 
 def densify(counts: DataFrame, domains: dict[str, Sequence], fill: dict[str, object]) -> DataFrame:

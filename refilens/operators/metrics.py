@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refilens.functions import columns as C
@@ -62,7 +62,7 @@ def segment_kpis(records: DataFrame) -> DataFrame:
 def category_distribution(df: DataFrame) -> DataFrame:
     """Row count and percent per observed tier, largest first."""
     counts = df.groupBy("marketing_category").agg(F.count(F.lit(1)).alias("row_count"))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    total = F.sum("row_count").over(Window.partitionBy(F.lit(0)))  # over one row per tier
     return (counts.withColumn("percent", F.lit(100.0) * F.col("row_count") / total)
             .orderBy(F.col("row_count").desc(), F.col("marketing_category").asc_nulls_last()))
 
@@ -87,6 +87,26 @@ def category_counts(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
                       F.col("percent").cast("double"))
 
 
+def panel_items(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``panel, item, value``: KPIs, tier counts, channel counts and the LTV-spread grid, all from one pass."""
+    bands = F.concat_ws(" | ", C.ltv_band("ltv_ratio", bounded=False, rules=rules),
+                        C.spread_band("rate_spread", bounded=False, rules=rules))
+    cells = [f"{ltv.label} | {spread.label}" for ltv in rules.ltv_bands for spread in rules.spread_bands]
+    items = [
+        ("kpi", "record_count", F.count(F.lit(1))),
+        ("kpi", "total_monthly_savings", _sum0("monthly_savings_est")),
+        ("kpi", "avg_rate_spread", F.coalesce(F.avg("rate_spread"), F.lit(0.0))),
+        ("kpi", "avg_ltv", F.coalesce(F.avg("ltv_ratio"), F.lit(0.0))),
+        *[("tier", t, F.count_if(F.col("marketing_category") == t)) for t in rules.tier_labels],
+        *[("channel", f, F.count_if(f)) for f in FLAG_COLUMNS],
+        *[("grid", cell, F.count_if(bands == cell)) for cell in cells],
+    ]
+    row = records.agg(*[value.cast("double").alias(f"v{i}") for i, (_, _, value) in enumerate(items)])
+    return row.select(F.explode(F.array(*[
+        F.struct(F.lit(panel).alias("panel"), F.lit(item).alias("item"), F.col(f"v{i}").alias("value"))
+        for i, (panel, item, _) in enumerate(items)])).alias("e")).select("e.*")
+
+
 def category_summary(df: DataFrame) -> DataFrame:
     """Per observed tier: rows with an id, savings total and mean, mean spread, LTV and engagement (2 dp)."""
     return df.groupBy("marketing_category").agg(

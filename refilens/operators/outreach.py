@@ -9,12 +9,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refilens.functions import columns as C
 from refilens.functions.rules import DEFAULT_RULES, FLAG_COLUMNS, Rules
 from refilens.operators.joins import find_hot_keys, skew_join
+from refilens.sources.storage import materialize
 
 UNKNOWN_SEGMENT = "Unknown"
 DEFAULT_THRESHOLDS = (0.50, 0.75, 1.00, 1.25, 1.50, 1.75, 2.00)
@@ -66,6 +67,30 @@ def rates_by_segment_and_channel(responses: DataFrame, rules: Rules = DEFAULT_RU
     )
 
 
+def response_rate_by_prior_contacts(responses: DataFrame) -> DataFrame:
+    """Contacts, responses and response rate by how often the borrower had been contacted before.
+
+    Contacts of one instant are not prior to each other. Earlier contacts are
+    counted over a borrower's hours first and then within the hour, so that no
+    task has to hold all contacts of one borrower.
+    """
+    instants = (distinct_responses(responses)
+                .groupBy("borrower_id", F.floor(F.unix_seconds("contacted_at") / 3600).alias("hour"), "contacted_at")
+                .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("responded")).alias("answered")))
+
+    def earlier(by: list[str], order: str) -> Column:
+        window = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("n").over(window), F.lit(0))
+
+    hours = (instants.groupBy("borrower_id", "hour").agg(F.sum("n").alias("n"))
+             .select("borrower_id", "hour", earlier(["borrower_id"], "hour").alias("before_hour")))
+    counted = instants.withColumn("in_hour", earlier(["borrower_id", "hour"], "contacted_at"))
+    return (counted.join(hours, ["borrower_id", "hour"])
+            .groupBy((F.col("before_hour") + F.col("in_hour")).alias("prior_contacts"))
+            .agg(F.sum("n").alias("contacts"), F.sum("answered").alias("responses"))
+            .withColumn("response_rate", F.col("responses") / F.col("contacts")))
+
+
 def suppressed_borrowers(responses: DataFrame, as_of: dt.datetime, window: dt.timedelta) -> DataFrame:
     """Borrowers who converted, or were contacted in ``[as_of - window, as_of)``."""
     start = as_of - window
@@ -91,22 +116,23 @@ def threshold_sweep(linked: DataFrame, responses: DataFrame, thresholds: Sequenc
     """For each minimum spread: audience rows and borrowers, and the observed conversion rate of past outreach.
 
     A borrower is in the audience for threshold t iff their widest eligible
-    spread is at least t, so one per-borrower maximum answers every threshold.
+    spread is at least t, so one row per borrower, stored once, answers every threshold.
     """
     spread = C.rate_spread()
     rows = linked.where(F.col("ltv_ratio") <= F.lit(rules.max_ltv)).select("borrower_id", spread.alias("s")).where(
         F.col("s").isNotNull())
-    per_row = rows.agg(*[F.count_if(F.col("s") >= F.lit(t)).alias(f"r{i}") for i, t in enumerate(thresholds)])
-    per_borrower = rows.where(F.col("borrower_id").isNotNull()).groupBy("borrower_id").agg(F.max("s").alias("m"))
-    borrowers = per_borrower.agg(*[F.count_if(F.col("m") >= F.lit(t)).alias(f"b{i}") for i, t in enumerate(thresholds)])
+    per_borrower = materialize(
+        rows.groupBy("borrower_id").agg(F.max("s").alias("m"), *[
+            F.count_if(F.col("s") >= F.lit(t)).alias(f"r{i}") for i, t in enumerate(thresholds)]), "widest-spreads")
+    audience = per_borrower.agg(*[c for i, t in enumerate(thresholds) for c in (
+        F.coalesce(F.sum(f"r{i}"), F.lit(0)).alias(f"r{i}"), F.count_if(F.col("m") >= F.lit(t)).alias(f"b{i}"))])
     labelled = distinct_responses(responses).where(F.col("converted").isNotNull()).select(
         "response_id", "borrower_id", "converted")
-    matched = skew_join(labelled, per_borrower, ["borrower_id"], "inner")
+    matched = skew_join(labelled, per_borrower.select("borrower_id", "m"), ["borrower_id"], "inner")
     outcomes = matched.agg(*[c for i, t in enumerate(thresholds) for c in (
         F.count_if(F.col("m") >= F.lit(t)).alias(f"l{i}"),
         F.count_if((F.col("m") >= F.lit(t)) & F.col("converted")).alias(f"c{i}"))])
-    out = (_stack(per_row, thresholds, {"audience_rows": "r"})
-           .join(_stack(borrowers, thresholds, {"audience_borrowers": "b"}), "threshold")
+    out = (_stack(audience, thresholds, {"audience_rows": "r", "audience_borrowers": "b"})
            .join(_stack(outcomes, thresholds, {"labelled_responses": "l", "conversions": "c"}), "threshold"))
     return out.select(
         "threshold", F.col("audience_rows").cast("long"), F.col("audience_borrowers").cast("long"),

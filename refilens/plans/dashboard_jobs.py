@@ -28,10 +28,19 @@ from refilens.sources.storage import materialize, work_root
 from refilens.sources.tables import read_sources
 
 
-def load_dashboard_dataset(spark: SparkSession, runs_root: str, sources_root: str, *, skip_empty: bool = False,
-                           rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The latest published audience run, conformed, enriched from the sources, cleaned and sorted."""
-    audience = RN.read_latest(spark, runs_root, skip_empty=skip_empty)
+def run_dataset(spark: SparkSession, runs_root: str, sources_root: str, *, run_id: str | None = None,
+                skip_empty: bool = False, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """A published audience run (the latest, unless one is named), conformed, enriched from the sources and cleaned.
+
+    Fails when no such run was published.
+    """
+    if run_id is None:
+        audience = RN.read_latest(spark, runs_root, skip_empty=skip_empty)
+    else:
+        run = RN.find_run(spark, runs_root, run_id)
+        if run is None:
+            raise FileNotFoundError(f"no published audience run {run_id!r}")
+        audience = RN.read_run(spark, run.path)
     src = read_sources(spark, sources_root)
     strict = link(src, "strict").transform(strict_columns)
     # Audience rows come from loan rows: the loan table's crowded borrowers are the audience's.
@@ -39,11 +48,20 @@ def load_dashboard_dataset(spark: SparkSession, runs_root: str, sources_root: st
     return D.dashboard_dataset(audience, strict, rules, hot=hot)
 
 
+def load_dashboard_dataset(spark: SparkSession, runs_root: str, sources_root: str, **options) -> DataFrame:
+    """``run_dataset`` with the largest savings first."""
+    return D.largest_savings_first(run_dataset(spark, runs_root, sources_root, **options))
+
+
 def dashboard_dataset(spark: SparkSession, root: str, runs_root: str | None = None) -> DataFrame:
     """Publish the audience as a run, then load the dashboard dataset from the latest run."""
+    return load_dashboard_dataset(spark, _with_current_run(spark, root, runs_root), root)
+
+
+def _with_current_run(spark: SparkSession, root: str, runs_root: str | None = None) -> str:
     runs_root = runs_root or work_root(spark, "runs")
     RN.write_run(qualified_audience(spark, root), runs_root)
-    return load_dashboard_dataset(spark, runs_root, root)
+    return runs_root
 
 
 _FLAGS_FROM_MATCH = ", ".join(f"{flag_sql('s.' + f)} AS {f}" for f in (
@@ -66,8 +84,28 @@ ORDER BY a.monthly_savings_est DESC, a.borrower_id
 
 
 def dashboard_records_of(spark: SparkSession, root: str) -> DataFrame:
-    """The rounded dashboard records of the current audience."""
-    return D.dashboard_records(dashboard_dataset(spark, root))
+    """The rounded dashboard records of the current audience, in no particular order."""
+    return D.dashboard_records(run_dataset(spark, _with_current_run(spark, root), root))
+
+
+def run_dashboard(spark: SparkSession, runs_root: str, sources_root: str, run_id: str,
+                  flt: DashboardFilter = DashboardFilter(), top: int = 10) -> dict[str, DataFrame]:
+    """Panels, rate comparison points and top savings of a published run under one filter set.
+
+    Only reads: nothing is published or stored.
+    """
+    records = D.dashboard_records(run_dataset(spark, runs_root, sources_root, run_id=run_id))
+    kept = D.apply_filter(records, flt)
+    order = [F.col("monthly_savings_est").desc_nulls_last(), F.col("borrower_id").asc_nulls_last()]
+    return {"panels": M.panel_items(kept), "rate_points": M.rate_comparison_points(kept),
+            "top": kept.orderBy(*order).limit(top)}
+
+
+def completed_run(run: DataFrame, sources_root: str) -> DataFrame:
+    """A run that brings some display columns, with its gaps filled from the sources and its own values kept."""
+    src = read_sources(run.sparkSession, sources_root)
+    return D.complete_run(run, link(src, "strict").transform(strict_columns),
+                          hot=find_hot_keys(src.loans, ["borrower_id"]))
 
 
 def dashboard_records_json(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -37,6 +37,20 @@ FROM k GROUP BY segment_key
 """
 
 
+def repeat_contact_fatigue(spark: SparkSession, root: str) -> DataFrame:
+    """Response rate by how many times a borrower had been contacted before, to set a contact cap."""
+    return O.response_rate_by_prior_contacts(read_table(spark, root, "campaign_responses"))
+
+
+REPEAT_CONTACT_FATIGUE_SQL = f"""
+WITH p AS (SELECT rank() OVER (PARTITION BY borrower_id ORDER BY contacted_at) - 1 AS prior_contacts, responded
+           FROM ({_DISTINCT_RESPONSES}))
+SELECT CAST(prior_contacts AS BIGINT) AS prior_contacts, CAST(count(*) AS BIGINT) AS contacts,
+       CAST(count_if(responded) AS BIGINT) AS responses, count_if(responded) / count(*) AS response_rate
+FROM p GROUP BY prior_contacts
+"""
+
+
 def contact_suppression(spark: SparkSession, root: str, as_of: dt.datetime = SUPPRESSION_AS_OF,
                         window: dt.timedelta = SUPPRESSION_WINDOW) -> DataFrame:
     """The audience without borrowers who converted or were contacted in the last 30 days."""

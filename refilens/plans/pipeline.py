@@ -24,6 +24,7 @@ from refilens.plans.audience_jobs import audience_from
 from refilens.sources import runs as RN
 from refilens.sources.landing import land_raw, register_sources
 from refilens.sources.schemas import SOURCE_TABLES
+from refilens.sources.storage import remove_folder
 from refilens.sources.tables import Sources, clean_nan, read_sources
 
 log = logging.getLogger(__name__)
@@ -61,9 +62,10 @@ def audience_with_fallback(primary: DataFrame, fallback_sources: Sources, root:
 
     Errors computing the primary result propagate; they never turn into a fallback.
     """
-    if Q.has_rows(primary):
-        run = RN.write_run(primary, root, fmt=fmt)
-    else:
-        run = RN.write_run(audience_from(fallback_sources, "strict", rules), root, is_fallback=True, fmt=fmt)
     spark = primary.sparkSession
+    run = RN.store_run(primary, root, fmt=fmt)
+    if not run.row_count:
+        remove_folder(spark, run.path)
+        run = RN.store_run(audience_from(fallback_sources, "strict", rules), root, is_fallback=True, fmt=fmt)
+    RN.append_manifest(spark, root, run)
     return run, RN.read_run(spark, run.path).withColumn("is_fallback", F.lit(run.is_fallback))

@@ -40,9 +40,9 @@ def output_path(root: str, run_id: str, is_fallback: bool, fmt: str) -> str:
     return f"{root.rstrip('/')}/output/{name}.{fmt}"
 
 
-def write_run(df: DataFrame, root: str, *, is_fallback: bool = False, run_id: str | None = None,
+def store_run(df: DataFrame, root: str, *, is_fallback: bool = False, run_id: str | None = None,
               fmt: str = "parquet") -> RunInfo:
-    """Write ``df`` as a new run and then append its manifest row; returns the run's record.
+    """Write ``df`` as the output of a new run, without publishing it yet; returns the run's record.
 
     The row count is read back from the written output (Parquet answers it from
     file footers). A given ``run_id`` is overwritten, which makes a replayed
@@ -56,7 +56,12 @@ def write_run(df: DataFrame, root: str, *, is_fallback: bool = False, run_id: st
     else:
         writer.format(fmt).save(path)
     rows = read_run(df.sparkSession, path).count()
-    info = RunInfo(run_id, path, is_fallback, dt.datetime.now(dt.timezone.utc), rows)
+    return RunInfo(run_id, path, is_fallback, dt.datetime.now(dt.timezone.utc), rows)
+
+
+def write_run(df: DataFrame, root: str, **options) -> RunInfo:
+    """Store ``df`` as a run (options as in ``store_run``) and then publish it by its manifest row."""
+    info = store_run(df, root, **options)
     append_manifest(df.sparkSession, root, info)
     return info
 

@@ -31,7 +31,7 @@ JOBS = {
                     "source_quality_report", "referential_integrity_report"],
     "market_jobs": ["market_upsert", "tier_shift_after_refresh", "audience_size_by_day", "market_update_lateness"],
     "outreach_jobs": ["conversion_rates_by_segment", "contact_suppression", "spread_threshold_sweep",
-                      "suppressed_call_list", "channel_effectiveness"],
+                      "suppressed_call_list", "channel_effectiveness", "repeat_contact_fatigue"],
     "run_jobs": ["refi_audience_run", "audience_fallback_run"],
     "stream_jobs": ["market_refresh_stream", "response_stream_rollup"],
 }
