@@ -30,6 +30,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 ID_BYTES = 2
+CACHED_PIECES = 300_000  # for each Python worker; several share an executor's memory
 
 PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids binary, "
                 "part int, nth long")
@@ -107,7 +108,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", tex
     """
 
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(tokenizer, id_bytes)
+        encoder = word_encoder(tokenizer, id_bytes, CACHED_PIECES)
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         end = encoder.pack([end_id])
         for frame in frames:

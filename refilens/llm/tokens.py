@@ -106,6 +106,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(path: str, width: int = 4) -> WordEncoder:
+def word_encoder(path: str, width: int = 4, cached_pieces: int = CACHED_PIECES) -> WordEncoder:
     """The encoder of this process; tasks that follow each other share its caches."""
-    return WordEncoder(path, width)
+    return WordEncoder(path, width, cached_pieces=cached_pieces)
