@@ -15,9 +15,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# A word that is not cached is put together from pieces; only a piece that is not cached must be encoded.
-CACHED_WORDS = 150_000
 CACHED_PIECES = 700_000
+LONGEST_CACHED = 64  # characters; longer pieces hardly ever come again
 
 # How the tokenizers cut Latin-1 text, with and without ids for white space.
 _LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
@@ -26,6 +25,11 @@ _SPACES = r"\t-\r \x85\xa0"
 _SPACED = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_NUMBERS}]+"
                      rf"| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 _BARE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_SPACES}{_LETTERS}{_NUMBERS}]+")
+# A single space between two words always begins a new piece.
+_WORD_STARTS = re.compile(r"(?<=\S)(?= \S)")
+# Byte-level vocabularies write a byte as its Latin-1 character; those that do not show are numbered from 256.
+_HIDDEN_BYTES = [b for b in range(256) if b == ord(" ") or not chr(b).isprintable()]
+_AS_WRITTEN = {b: 256 + n for n, b in enumerate(_HIDDEN_BYTES)}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -42,67 +46,52 @@ class _Lookup(dict):
 
     def __missing__(self, key: str) -> bytes:
         value = self.compute(key)
-        if len(self) < self.limit:
+        if len(self) < self.limit and len(key) <= LONGEST_CACHED:
             self[key] = value
         return value
 
 
-class _RunsOn(Exception):
-    """White space at the end of a word belongs together with what follows."""
-
-
 class WordEncoder:
     """Ids of texts as little-endian bytes, ``width`` bytes for each id.
 
     Strings that look like special tokens are ordinary text.
     """
 
-    def __init__(self, path: str, width: int = 4, cached_words: int = CACHED_WORDS,
-                 cached_pieces: int = CACHED_PIECES):
+    def __init__(self, path: str, width: int = 4, cached_pieces: int = CACHED_PIECES):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         if self.tokenizer.get_vocab_size() > 1 << 8 * width:
             raise ValueError(f"{width} bytes do not hold the ids of {path}")
         self.width = width
         self.spaced = self.encode_plainly("a  a") != self.encode_plainly("a a")
-        self.pieces = _Lookup(self.encode_plainly, cached_pieces)
-        self.words = _Lookup(self._word, cached_words)
+        self.merges = self.tokenizer.model
+        self.pieces = _Lookup(self._encode_piece, cached_pieces)
 
     def pack(self, ids: Sequence[int]) -> bytes:
         return np.array(ids, f"<u{self.width}").tobytes()
 
     def encode_plainly(self, text: str) -> bytes:
-        """Ids of a text in one go, without the caches."""
+        """Ids of a text in one go, without the cache."""
         return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _by_pieces(self, text: str) -> bytes:
+    def _encode_piece(self, piece: str) -> bytes:
+        if max(piece) > "\xff":
+            return self.encode_plainly(piece)
+        written = piece.encode().decode("latin-1").translate(_AS_WRITTEN)
+        return self.pack([token.id for token in self.merges.tokenize(written)])
+
+    def _cut(self, text: str) -> list[str]:
+        """Pieces of a text that are encoded independently; words with letters beyond Latin-1 stay whole."""
         try:
             text.encode("latin-1")
         except UnicodeEncodeError:
-            return self.encode_plainly(text)
-        found = _SPACED.findall(text) if self.spaced else _BARE.findall(text.lower())
-        return b"".join(map(self.pieces.__getitem__, found))
-
-    def _word(self, word: str) -> bytes:
-        if not self.spaced:
-            return self._by_pieces(word)
-        if not word or word[-1].isspace():
-            raise _RunsOn
-        return self._by_pieces(" " + word)
+            words = _WORD_STARTS.split(text)
+            return [text] if len(words) == 1 else [piece for word in words for piece in self._cut(word)]
+        return _SPACED.findall(text) if self.spaced else _BARE.findall(text.lower())
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; null counts as empty."""
-        if not text:
-            return b""
-        if not self.spaced:
-            return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
-        first, *rest = text.split(" ")
-        if rest and (not first or first[-1].isspace()):
-            return self._by_pieces(text)
-        try:
-            return self._by_pieces(first) + b"".join(map(self.words.__getitem__, rest))
-        except _RunsOn:
-            return self._by_pieces(text)
+        return b"".join(map(self.pieces.__getitem__, self._cut(text))) if text else b""
 
 
 @lru_cache(maxsize=1)

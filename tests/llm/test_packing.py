@@ -21,7 +21,7 @@ ODD_TEXTS = [
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_by_word_ids_are_those_of_whole_texts(name):
-    encoder = WordEncoder(tokenizer_path(name), cached_words=50, cached_pieces=20)
+    encoder = WordEncoder(tokenizer_path(name), cached_pieces=20)
     pick = random.Random(1)
     texts = ODD_TEXTS[1:] + ["".join(pick.choices("ab é.,'s\n\t 1²\xa0—", k=60)) for _ in range(500)]
     for text in texts:
