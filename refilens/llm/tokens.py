@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_PIECES = 700_000
+_CODES = {2: "H", 4: "I"}  # unsigned numbers of so many bytes
 LONGEST_CACHED = 64  # characters; longer pieces hardly ever come again
 
 # How the tokenizers cut Latin-1 text, with and without ids for white space.
@@ -68,7 +69,7 @@ class WordEncoder:
         self.pieces = _Lookup(self._encode_piece, cached_pieces)
 
     def pack(self, ids: Sequence[int]) -> bytes:
-        return np.array(ids, f"<u{self.width}").tobytes()
+        return struct.pack(f"<{len(ids)}{_CODES[self.width]}", *ids)
 
     def encode_plainly(self, text: str) -> bytes:
         """Ids of a text in one go, without the cache."""
