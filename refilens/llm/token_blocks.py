@@ -18,7 +18,7 @@ A block is a row of a Parquet table:
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -175,6 +175,17 @@ def read_documents(blocks: DataFrame) -> DataFrame:
     ``start`` counts the ids of all documents before it; ``ids`` are unsigned
     32-bit little-endian numbers.
     """
+    return _decoded(blocks, "ids binary", np.ndarray.tobytes)
+
+
+def read_checksums(blocks: DataFrame) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32``: like ``read_documents``, with the unsigned CRC-32 of the ids instead."""
+    return _decoded(blocks, "ids_crc32 long", zlib.crc32)
+
+
+def _decoded(blocks: DataFrame, column: str, value: Callable[[np.ndarray], bytes | int]) -> DataFrame:
+    """Every document with a ``value`` of its decoded ids, computed where they are decoded."""
+    name = column.split()[0]
 
     def documents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -189,17 +200,18 @@ def read_documents(blocks: DataFrame) -> DataFrame:
                     yield pd.DataFrame({
                         "doc_id": pd.array([None if pd.isna(x) else int(x) for x in row.doc_ids[some]], "Int64"),
                         "start": starts[some] + row.before + row.earlier, "n_tokens": row.doc_tokens[some],
-                        "ids": [ids[a:b].tobytes() for a, b in zip(starts[some], ends[some])]})
+                        name: [value(ids[a:b]) for a, b in zip(starts[some], ends[some])]})
 
     # One number for each part that was written; the parts are as many as the tasks were.
     totals = blocks.groupBy("part").agg(F.sum(F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda a, b: a + b))
                                         .alias("tokens"))
     earlier = totals.selectExpr("part", "sum(tokens) over (order by part) - tokens as earlier")
     return blocks.join(F.broadcast(earlier), "part").mapInPandas(
-        documents, "doc_id long, start long, n_tokens long, ids binary")
+        documents, f"doc_id long, start long, n_tokens long, {column}")
 
 
-def write_and_read_back(docs: DataFrame, path: str, tokenizer: str, **options) -> DataFrame:
+def write_and_read_back(docs: DataFrame, path: str, tokenizer: str,
+                        read: Callable[[DataFrame], DataFrame] = read_documents, **options) -> DataFrame:
     """Write the blocks to ``path`` and return the documents as read from there.
 
     A null text counts as empty and has only the end id. Rows without an id come
@@ -207,16 +219,10 @@ def write_and_read_back(docs: DataFrame, path: str, tokenizer: str, **options) -
     an empty one.
     """
     token_blocks(docs, tokenizer, **options).write.parquet(path)
-    return read_documents(docs.sparkSession.read.schema(BLOCK_SCHEMA).parquet(path))
+    return read(docs.sparkSession.read.schema(BLOCK_SCHEMA).parquet(path))
 
 
 def corpus_token_index(spark: SparkSession, root: str) -> DataFrame:
     """Where each document's ids lie in the token files, how many they are, and their checksum."""
-
-    @F.pandas_udf("long")
-    def crc(ids: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(x) for x in ids], dtype="int64")
-
-    found = write_and_read_back(read_table(spark, root, "documents"), work_root(spark, "token-blocks"),
-                                tokenizer_path(TOKENIZER))
-    return found.select("doc_id", "start", "n_tokens", crc("ids").alias("ids_crc32"))
+    return write_and_read_back(read_table(spark, root, "documents"), work_root(spark, "token-blocks"),
+                               tokenizer_path(TOKENIZER), read_checksums)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 
@@ -42,4 +43,6 @@ def test_written_documents_come_back_in_order(spark, scratch_dir):
         assert (found["doc_id"], found["start"], found["n_tokens"]) == (doc_id, start, len(ids) // 4)
         assert bytes(found["ids"]) == ids
         start += len(ids) // 4
+    sums = B.read_checksums(spark.read.parquet(f"{scratch_dir}/blocks")).collect()
+    assert {r["start"]: r["ids_crc32"] for r in sums} == {r["start"]: zlib.crc32(r["ids"]) for r in got}
     assert B.write_and_read_back(docs.where("part = 2"), f"{scratch_dir}/none", path).collect() == []
