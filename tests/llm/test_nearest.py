@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from refilens.llm.nearest import nearest_neighbours
@@ -41,6 +43,17 @@ def test_recall_on_stored_embeddings(spark):
     assert hits >= 0.9 * sum(map(len, want.values()))
 
 
+def test_recall_with_many_lists(spark, scratch_dir):
+    vectors = np.random.default_rng(4).normal(size=(100_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    path = os.path.join(scratch_dir, "vectors.parquet")
+    pq.write_table(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}), path, row_group_size=10_000)
+    got = by_query(nearest_neighbours(spark.read.parquet(path), F.col("vec_id") % 500 == 0))
+    far = ((vectors[::500] ** 2).sum(1)[:, None] + (vectors ** 2).sum(1) - 2 * vectors[::500] @ vectors.T)
+    want = {500 * q: set(near[1:].tolist()) for q, near in enumerate(np.argsort(far, 1)[:, :11])}
+    assert sum(len({i for i, _ in got[q]} & want[q]) for q in want) >= 0.9 * 10 * len(want)
+
+
 def test_copies_ties_and_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(i, [1.0, 0.0]) for i in range(40)] + [(100 + i, [1.0, float(i)]) for i in range(1, 5)]
