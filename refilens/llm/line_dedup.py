@@ -1,6 +1,8 @@
 """Removing passages that repeat across a corpus, by overlapping windows of three lines.
 
-Every three consecutive lines are hashed. Where a window occurs more than once
+Lines of more than 16 words, often whole paragraphs, are cut into shorter ones
+first, at sentence ends where possible, so that a repeated line of 50 words fills
+a window by itself. Every three consecutive lines are hashed. Where a window occurs more than once
 in the whole corpus, its first occurrence (smallest document id, then position)
 stays and the lines of all others go; windows that overlap cover longer
 passages together. White space around lines does not matter, and blank lines do
@@ -9,6 +11,8 @@ not count as lines, but go when they lie inside a removed passage.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +23,19 @@ from refilens.sources.storage import Scratch
 from refilens.sources.tables import read_table
 
 WINDOW_LINES = 3
+# Read alike by Java and Python: the rest of a line if it has up to 16 words, else 10 to 15 words up to a sentence
+# end, else 16 words. Cuts at sentence ends fall alike in equal passages, whatever stands before them.
+PIECE = (r"[ \t]*+(?:[^ \t]++[ \t]*+){1,16}(?![\s\S])"
+         r"|[ \t]*+(?:[^ \t]++[ \t]++){9,14}?[^ \t]*[.!?](?![^ \t])[ \t]*+"
+         r"|[ \t]*+(?:[^ \t]++[ \t]*+){1,16}")
+_PIECE = re.compile(PIECE)
 
 
 def line_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc, h1, h2, first, last``: each window's 128-bit hash and the lines it spans."""
-    numbered = F.transform(F.split(F.col(text_col), "\n"), lambda line, at: F.struct(
+    """``doc, h1, h2, first, last``: each window's 128-bit hash and the pieces of lines it spans."""
+    pieces = F.flatten(F.transform(F.split(F.col(text_col), "\n"), lambda line: F.when(
+        line.rlike(r"[^ \t]"), F.regexp_extract_all(line, F.lit(PIECE), F.lit(0))).otherwise(F.array(line))))
+    numbered = F.transform(pieces, lambda line, at: F.struct(
         F.regexp_replace(line, r"^\s+|\s+$", "").alias("line"), at.alias("at")))
     full = docs.select(document_key(id_col, text_col).alias("doc"),
                        F.filter(numbered, lambda x: x["line"] != "").alias("full"))
@@ -46,11 +58,15 @@ def _without_lines(texts: pd.Series, spans: pd.Series) -> pd.Series:
     kept = []
     for text, removed in zip(texts, spans):
         if removed is not None:
-            lines, end, parts = text.split("\n"), 0, []
-            for first, last in sorted((s["first"], s["last"]) for s in removed):
-                parts += lines[end:first]
-                end = max(end, last + 1)
-            text = "\n".join(parts + lines[end:])
+            gone = {at for s in removed for at in range(s["first"], s["last"] + 1)}
+            lines, at = [], 0
+            for line in text.split("\n"):
+                pieces = _PIECE.findall(line) or [line]
+                left = [piece for k, piece in enumerate(pieces, at) if k not in gone]
+                at += len(pieces)
+                if left:
+                    lines.append("".join(left))
+            text = "\n".join(lines)
         kept.append(text)
     return pd.Series(kept, dtype="object")
 
@@ -60,8 +76,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     Every row stays, possibly with an empty text. A null or shorter text is left
     as it is. Rows that are equal in id and text are one document and keep the
-    same lines. Within a document that repeats one line over and over, as many
-    lines as a window has remain.
+    same lines. Within a document that repeats one short line over and over, as
+    many lines as a window has remain.
     """
     scratch = Scratch(docs.sparkSession, "line-windows")
     windows = scratch.store(line_windows(docs, id_col, text_col), "windows")
@@ -86,5 +102,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without passages of three lines or more that occur earlier in the corpus."""
+    """All documents without passages of three lines, or one long line, that occur earlier in the corpus."""
     return remove_repeated_passages(read_table(spark, root, "documents"))

@@ -50,3 +50,16 @@ def test_odd_rows(spark):
             (6, None), (7, ""), (8, "one\ntwo"), (5, "another text")]
     assert got == sorted(map(str, want))
     assert remove_repeated_passages(frame.where("doc_id = 0")).collect() == []
+
+
+def test_long_lines_repeat_in_part_or_whole(spark):
+    pick = random.Random(8)
+    sentence = lambda n: " ".join(f"w{pick.randrange(10**6)}" for _ in range(n)) + "."
+    one, endless = " ".join(sentence(12) for _ in range(5)), sentence(60)
+    own, short = " ".join(sentence(11) for _ in range(3)), sentence(14)
+    docs = [(1, one), (2, one), (3, f"{own} {one}"), (4, endless), (5, f"top\n\t{endless} \nend"), (6, short), (7, short),
+            (8, "\u00a0\u2028 \t" + own.replace(" ", "\u00a0", 3) + "\r\n \t\n" + endless)]
+    got = remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"))
+    texts = {r["doc_id"]: r["text"].strip() for r in got.collect()}
+    assert texts == {1: one, 2: "", 3: own, 4: endless, 5: "top\nend", 6: short, 7: short,
+                     8: ("\u00a0\u2028 \t" + own.replace(" ", "\u00a0", 3) + "\r\n \t").strip()}
