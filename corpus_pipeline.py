@@ -21,10 +21,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return language.in_known_language(docs)
 
 
+# A document that repeats this share of its text from earlier ones is a near-duplicate as a whole.
+REPEATED_SHARE = 0.8
+
+
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without passages that occur earlier; a document of which nothing is left goes."""
-    cleaned = line_dedup.remove_repeated_passages(docs)
-    return cleaned.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
+    """Documents without passages that occur earlier.
+
+    A document of which a fifth or less is left goes with its remains: they are the
+    scraps of a near-duplicate, too short to be recognised as one later.
+    """
+    before = docs.withColumn("n_chars", F.length("text").cast("long"))
+    left = F.length("text").cast("long")
+    cleaned = line_dedup.remove_repeated_passages(before)
+    return (cleaned.where(F.col("text").rlike(r"\S") & (left > (1 - REPEATED_SHARE) * F.col("n_chars")))
+            .withColumn("n_chars", left))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
