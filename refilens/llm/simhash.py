@@ -16,6 +16,11 @@ four. Comparing all pairs is out of the question, so fingerprints meet under key
 Every meeting is verified on the whole fingerprint, and a pair is reported only
 under the first key that it must share, so each link comes out once. Exact copies
 are merged before and take part once, however many there are.
+
+A large group of near copies has a number of pairs that grows with its square, but
+a few links tie it together. So every fingerprint is first linked to the first and
+the last one under its equal segments, and all further links are sought only
+between the components that this gives.
 """
 
 from __future__ import annotations
@@ -27,10 +32,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refilens.llm.batches import in_small_batches
+from refilens.llm.meetings import meetings
 from refilens.operators.components import connected_components
 from refilens.sources.storage import Scratch
 from refilens.sources.tables import read_table
@@ -105,46 +111,82 @@ def codeword_indices(words: np.ndarray, errors: np.ndarray) -> np.ndarray:
 
 
 def _keyed(distinct: DataFrame, nearest_only: bool) -> DataFrame:
-    """``key, bits, first_id`` rows: equal-segment keys, and pairs of codeword indices."""
+    """``key, bits, first_id, component`` rows: equal-segment keys, and pairs of codeword indices."""
+
+    fields = ["key", "bits", "first_id", "component"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         errors = golay_errors()
         for batch in batches:
-            bits = batch.column("bits").to_numpy(zero_copy_only=False)
-            ids = batch.column("first_id").to_numpy(zero_copy_only=False)
-            segments = [bits >> first & (1 << width) - 1 for first, width in SEGMENTS]
+            values = [batch.column(name).to_numpy(zero_copy_only=False) for name in fields[1:]]
+            segments = [values[0] >> first & (1 << width) - 1 for first, width in SEGMENTS]
             near = [codeword_indices(s, errors)[:, :1 if nearest_only else 6] for s in segments]
             for kind, (i, j) in enumerate(PAIRS):
                 one, two = np.broadcast_arrays(near[i][:, :, None], near[j][:, None, :])
                 row, x, y = np.nonzero((one >= 0) & (two >= 0))
                 keys = kind << 24 | one[row, x, y] << 12 | two[row, x, y]
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(bits[row]), pa.array(ids[row])],
-                                                 names=["key", "bits", "first_id"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), *(pa.array(v[row]) for v in values)], names=fields)
             for kind, segment in enumerate(segments, len(PAIRS)):
-                yield pa.RecordBatch.from_arrays([pa.array(kind << 24 | segment), pa.array(bits), pa.array(ids)],
-                                                 names=["key", "bits", "first_id"])
+                yield pa.RecordBatch.from_arrays([pa.array(kind << 24 | segment), *map(pa.array, values)], names=fields)
+
+    return distinct.select(fields[1:]).mapInArrow(rows, "key long, bits long, first_id long, component long")
+
+
+def _mask(first: int, width: int) -> Column:
+    mask = (1 << width) - 1 << first
+    return F.lit(mask if mask < 1 << 63 else mask - (1 << 64))
+
 
-    return distinct.select("bits", "first_id").mapInArrow(rows, "key long, bits long, first_id long")
+def star_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``a, b``: each fingerprint with the first and the last one that has an equal segment, where they are near."""
+    keys = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col("bits").bitwiseAND(_mask(*segment)).alias("segment"))
+                     for kind, segment in enumerate(SEGMENTS)])
+    held = distinct.select("first_id", "bits", F.explode(keys).alias("key"))
+    place = F.struct("first_id", "bits")
+    ends = (held.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+            .where(F.col("first.first_id") != F.col("last.first_id")))
+    return (held.join(ends, "key").select("first_id", "bits", F.explode(F.array("first", "last")).alias("end"))
+            .where((F.col("first_id") != F.col("end.first_id"))
+                   & (F.bit_count(F.col("bits").bitwiseXOR(F.col("end.bits"))) <= max_bits))
+            .select(F.col("end.first_id").alias("a"), F.col("first_id").alias("b")))
 
 
 def linked_pairs(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``a, b``: each pair of distinct fingerprints at most ``max_bits`` apart, once, by their first ids."""
+    """``a, b``: each pair of distinct fingerprints at most ``max_bits`` apart, once, by their first ids.
+
+    Where ``distinct`` has a column ``component``, only pairs of different components are given,
+    and ``component_a`` and ``component_b`` with them.
+    """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"keys are complete for up to {MAX_BITS} differing bits, not {max_bits}")
-    filed = _keyed(distinct, True).select(
-        "key", F.col("bits").alias("bits_a"), F.col("first_id").alias("a"))
-    sought = _keyed(distinct, False).select(
-        "key", F.col("bits").alias("bits_b"), F.col("first_id").alias("b"))
+    grouped = "component" in distinct.columns
+    if not grouped:
+        distinct = distinct.withColumn("component", F.col("first_id"))
+    filed = _keyed(distinct, True).withColumnsRenamed({"bits": "bits_a", "first_id": "a"})
+    sought = _keyed(distinct, False).withColumnsRenamed({"bits": "bits_b", "first_id": "b"})
     differing = F.col("bits_a").bitwiseXOR(F.col("bits_b"))
-    ones = []
-    for first, width in SEGMENTS:
-        mask = (1 << width) - 1 << first
-        ones.append(F.bit_count(differing.bitwiseAND(F.lit(mask if mask < 1 << 63 else mask - (1 << 64)))))
+    ones = [F.bit_count(differing.bitwiseAND(_mask(*segment))) for segment in SEGMENTS]
     first_shared = (F.when(ones[0] == 0, 3).when(ones[1] == 0, 4).when(ones[2] == 0, 5)
                     .when((ones[0] == 1) & (ones[1] == 1), 0).when((ones[0] == 1) & (ones[2] == 1), 1).otherwise(2))
-    return filed.join(sought, (filed["key"] == sought["key"]) & (F.col("a") < F.col("b"))
-                      & (F.bit_count(differing) <= max_bits)
-                      & (F.shiftright(filed["key"], 24) == first_shared)).select("a", "b")
+    found = meetings(filed, sought, (F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_bits)
+                     & (F.shiftright(filed["key"], 24) == first_shared))
+    return found.select("a", "b", "component_a", "component_b") if grouped else found.select("a", "b")
+
+
+def _with_component(distinct: DataFrame, components: DataFrame, of: str) -> DataFrame:
+    """``distinct`` with the component of its column ``of``; what no link touches is its own."""
+    found = components.select(F.col("node").alias(of), F.col("component").alias("found"))
+    return (distinct.join(found, of, "left")
+            .select("bits", "first_id", F.coalesce("found", of).alias("component")))
+
+
+def fingerprint_groups(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``bits, first_id, component``: distinct fingerprints with the smallest first id reachable over links."""
+    scratch = Scratch(distinct.sparkSession, "fingerprint-groups")
+    tied = scratch.store(
+        _with_component(distinct, connected_components(star_links(distinct, max_bits)), "first_id"), "tied")
+    between = connected_components(linked_pairs(tied, max_bits), "component_a", "component_b")
+    return _with_component(tied, between, "component")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
@@ -159,10 +201,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     marked = scratch.store(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     distinct = scratch.store(
         marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")).where(F.col("first_id").isNotNull()), "distinct")
-    components = connected_components(linked_pairs(distinct, max_bits))
     classes = scratch.store(
-        distinct.join(components.withColumnRenamed("node", "first_id"), "first_id", "left")
-        .select("bits", F.coalesce("component", "first_id").alias("component_id")), "classes")
+        fingerprint_groups(distinct, max_bits).select("bits", F.col("component").alias("component_id")), "classes")
     return (marked.join(classes, "bits", "left")
             .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
 

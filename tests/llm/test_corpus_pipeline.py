@@ -30,7 +30,8 @@ def test_each_stage_does_its_part(spark, scratch_dir):
         assert kept.columns == docs.columns
         left.append({r["doc_id"]: r for r in kept.collect()})
     every = set(texts)
-    assert [set(x) for x in left] == [every - {50, 51}, every - {50, 51, 57}, every - {50, 51, 57, 52, 53},
+    # The near copy 52 and the copy 53 repeat most of their text, so they go as a whole and leave no scraps.
+    assert [set(x) for x in left] == [every - {50, 51}, every - {50, 51, 57, 52, 53}, every - {50, 51, 57, 52, 53},
                                       every - {50, 51, 57, 52, 53, 54}]
     assert passage in left[-1][55]["text"] and passage not in left[-1][56]["text"]
     assert left[-1][56]["n_chars"] == len(left[-1][56]["text"])

@@ -57,6 +57,29 @@ def test_links_are_those_of_all_pairs(spark):
     assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_large_group_takes_few_links(spark):
+    pick = random.Random(6)
+    base = pick.getrandbits(64)
+    near = {base ^ sum(1 << x for x in pick.sample(range(64), 2)) for _ in range(1000)}  # all within four bits
+    rows = [(i, b - (1 << 64) if b >> 63 else b) for i, b in enumerate(sorted(near))]
+    distinct = spark.createDataFrame(rows, "first_id long, bits long")
+    assert simhash.star_links(distinct).count() <= 6 * len(rows)
+    groups = simhash.fingerprint_groups(distinct)
+    assert {r["component"] for r in groups.collect()} == {0}
+    assert simhash.linked_pairs(groups).count() == 0
+
+
+def test_groups_are_those_of_all_pairs(spark):
+    pick = random.Random(12)
+    bits = {pick.getrandbits(64) for _ in range(30)}
+    for _ in range(500):  # chains and stars of up to four flipped bits
+        bits.add(pick.choice(sorted(bits)) ^ sum(1 << x for x in pick.sample(range(64), pick.randint(1, 4))))
+    prints = dict(enumerate(sorted(bits)))
+    rows = [(i, b - (1 << 64) if b >> 63 else b) for i, b in prints.items()]
+    got = simhash.fingerprint_groups(spark.createDataFrame(rows, "first_id long, bits long")).collect()
+    assert {r["first_id"]: r["component"] for r in got} == groups_by_all_pairs(prints)
+
+
 def test_groups_of_odd_texts(spark):
     pick = random.Random(4)
     words = [f"w{i}" for i in range(300)]
