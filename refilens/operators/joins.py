@@ -2,8 +2,8 @@
 
 One key may hold a large share of a table (an institutional borrower holds about
 a tenth of all loans, and a key could hold far more). A plain shuffle join sends
-all of that key's rows to one task. ``skew_join`` finds such hot keys with one
-partially aggregated count and splits each across several tasks by a salt.
+all of that key's rows to one task. ``skew_join`` finds such hot keys on a small
+sample and splits each across several tasks by a salt.
 Only the other side's rows for hot keys are replicated, once per salt. Keys
 below the threshold take the ordinary shuffle join unchanged.
 
@@ -27,6 +27,8 @@ from pyspark.sql import types as T
 # A key with more rows than this is split across ceil(rows / threshold) tasks.
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 HOT_KEY_CONF = "refilens.skew.hotKeyRows"
+SAMPLED_KEY_ROWS = 1_000  # rows of a key at the threshold that the sample is expected to hold
+LEAST_ROW_BYTES = 4  # a stored row takes at least about this much
 NULL_KEY_SALTS = 4096
 SUPPORTED_JOINS = ("inner", "left", "left_semi", "left_anti")
 _SALT = "__salt"
@@ -39,19 +41,27 @@ def hot_key_threshold(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_HOT_KEY_ROWS
 
 
+def _planned_bytes(df: DataFrame) -> int:
+    """The optimiser's estimate of a table's size; very large where it knows nothing."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> list[tuple]:
-    """Keys holding more than ``min_rows`` rows, with the number of salts each needs.
+    """Keys holding about ``min_rows`` rows or more, with the number of salts each needs.
 
-    The count is a partial (map-side) aggregation, and the result has at most
-    rows(df) / min_rows entries, so it is safe to bring to the driver.
+    They are counted on a sample in which such a key has some ``SAMPLED_KEY_ROWS``
+    rows, so hardly anything is shuffled, and not at all where the whole table is too
+    small to hold one. Which keys are split never changes a result. At most
+    rows(df) / min_rows keys come to the driver.
     """
     min_rows = min_rows or hot_key_threshold(df)
-    counts = (
-        df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-        .groupBy(*keys).count()
-        .where(F.col("count") > F.lit(min_rows))
-    )
-    return [(*(row[k] for k in keys), int(math.ceil(row["count"] / min_rows))) for row in counts.collect()]
+    if _planned_bytes(df) < min_rows * LEAST_ROW_BYTES:
+        return []
+    fraction = min(1.0, SAMPLED_KEY_ROWS / min_rows)
+    held = df.select(*keys).where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+    counts = ((held if fraction == 1 else held.sample(fraction, seed=0))
+              .groupBy(*keys).count().where(F.col("count") > F.lit(min_rows * fraction)))
+    return [(*(row[k] for k in keys), int(math.ceil(row["count"] / fraction / min_rows))) for row in counts.collect()]
 
 
 def skew_join(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *,

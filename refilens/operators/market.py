@@ -18,6 +18,7 @@ from refilens.functions import columns as C
 from refilens.functions.rules import DEFAULT_RULES, Rules
 from refilens.operators.joins import skew_join
 from refilens.sources.schemas import MARKET_MEASURES
+from refilens.sources.tables import Sources
 
 REVISION_ORDER = ("as_of", "received_at", "update_id")
 
@@ -95,6 +96,27 @@ def update_lateness(updates: DataFrame, late_after: dt.timedelta = dt.timedelta(
                     F.coalesce("stale_updates", F.lit(0)).cast("long").alias("stale_updates")))
 
 
+def daily_versions(updates: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """``property_id, from_day, to_day, ltv_ratio, market_rate_offer``: the newest revision visible at each day's end.
+
+    Revisions visible before ``start`` count from it. At most one row per property and
+    day, so the running maximum over a property's days is bounded by the calendar.
+    """
+    first_day, last_day = F.lit(start), F.lit(end)
+    staged = updates.withColumn("day", F.greatest(visible_day(), first_day)).where(F.col("day") <= last_day)
+    per_day = staged.groupBy("property_id", "day").agg(F.max(revision_key()).alias("r"))
+    by_day = Window.partitionBy("property_id").orderBy("day")
+    return per_day.select(
+        "property_id", "day",
+        F.max("r").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("w"),
+        F.lead("day").over(by_day).alias("next_day"),
+    ).select(
+        "property_id", F.col("day").alias("from_day"),
+        F.coalesce(F.date_sub("next_day", 1), last_day).alias("to_day"),
+        F.col("w.ltv_ratio").alias("ltv_ratio"), F.col("w.market_rate_offer").alias("market_rate_offer"),
+    )
+
+
 def audience_size_by_day(rate_rows: DataFrame, market: DataFrame, updates: DataFrame,
                          start: dt.date, end: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Audience size at the end of each day, replaying revisions by arrival.
@@ -132,19 +154,7 @@ def audience_size_by_day(rate_rows: DataFrame, market: DataFrame, updates: DataF
     base = score(base_rows, ["property_id"])
 
     first_day, last_day = F.lit(start), F.lit(end)
-    staged = updates.withColumn("day", F.greatest(visible_day(), first_day)).where(F.col("day") <= last_day)
-    per_day = staged.groupBy("property_id", "day").agg(F.max(revision_key()).alias("r"))
-    # At most one row per (property, day): the running newest over a property's days is bounded by the calendar.
-    by_day = Window.partitionBy("property_id").orderBy("day")
-    versions = per_day.select(
-        "property_id", "day",
-        F.max("r").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("w"),
-        F.lead("day").over(by_day).alias("next_day"),
-    ).select(
-        "property_id", F.col("day").alias("from_day"),
-        F.coalesce(F.date_sub("next_day", 1), last_day).alias("to_day"),
-        F.col("w.ltv_ratio").alias("ltv_ratio"), F.col("w.market_rate_offer").alias("market_rate_offer"),
-    )
+    versions = daily_versions(updates, start, end)
     # A property has at most one version per calendar day, so no property can be crowded here.
     scored = score(versions, ["property_id", "from_day", "to_day"], hot=[])
     # Every version replaces the whole base of its property while it is in effect.
@@ -183,3 +193,106 @@ def audience_size_by_day(rate_rows: DataFrame, market: DataFrame, updates: DataF
         )
         .orderBy("day")
     )
+
+
+def _best_rates(src: Sources) -> DataFrame:
+    """``borrower_id, property_id, best_rate``: what decides whether a market row makes an offer.
+
+    Of a borrower's loans the one with the highest rate has the widest spread, so it
+    alone settles eligibility and tier. Borrowers without an engagement row are left
+    out, as they are in the linked rows. Loans and engagement are reduced to one row
+    for each borrower before they are joined.
+    """
+    rates = src.loans.groupBy("borrower_id").agg(F.max("current_interest_rate").alias("best_rate")).dropna()
+    engaged = src.engagement.select("borrower_id").distinct()
+    held = src.borrowers.select("borrower_id", "property_id").dropna().distinct()
+    return skew_join(held, rates.join(engaged, "borrower_id"), ["borrower_id"], detect_on=src.borrowers)
+
+
+def terms_at(questions: DataFrame, updates: DataFrame, slot: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """``questions`` (``property_id, at, ...``) with ``r``: the newest revision in effect and received by ``at``, or null.
+
+    A revision is visible from the later of its two times, so the newest visible one
+    is a running maximum in that order. A property's events are cut into time slots:
+    each slot starts from the maximum of all earlier ones and runs on alone, so
+    a property with very many revisions or questions is spread over tasks.
+    """
+    number = F.floor(F.unix_micros("at") / F.lit(slot // dt.timedelta(microseconds=1)))
+    asked = questions.select("property_id", "at", F.struct(*questions.columns).alias("question"))
+    news = updates.select("property_id", F.greatest("as_of", "received_at").alias("at"), revision_key().alias("r"))
+    events = asked.unionByName(news, allowMissingColumns=True).withColumn("slot", number)
+    by_slot = Window.partitionBy("property_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (events.groupBy("property_id", "slot").agg(F.max("r").alias("r"))
+               .select("property_id", "slot", F.max("r").over(by_slot).alias("earlier")))
+    # Events of one moment are peers in this frame, so a revision counts from its very moment on.
+    so_far = Window.partitionBy("property_id", "slot").orderBy("at")
+    seen = events.withColumn("r", F.max("r").over(so_far)).where(F.col("question").isNotNull())
+    return (seen.join(earlier, ["property_id", "slot"])
+            .select("question.*", F.greatest("r", "earlier").alias("r")))
+
+
+def contact_terms(contacts: DataFrame, src: Sources, updates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each contact with the refinance terms known when it was made.
+
+    ``eligible``, the greatest ``rate_spread`` and ``monthly_savings_est`` among the
+    borrower's offers at that time, and the tier of that spread. A revision that took
+    effect or arrived later changes nothing, however late it is applied.
+    """
+    once = contacts.groupBy("response_id").agg(
+        F.min(F.struct("borrower_id", "contacted_at")).alias("c")).select("response_id", "c.*")
+    asked = skew_join(once, _best_rates(src), ["borrower_id"], detect_on=contacts).select(
+        "response_id", "property_id", "best_rate", F.col("contacted_at").alias("at"))
+    known = terms_at(asked, updates)
+    measures = ("ltv_ratio", "market_rate_offer", "monthly_savings_est")
+    revised = known.where(F.col("r").isNotNull()).select("response_id", "best_rate", *[f"r.{m}" for m in measures])
+    market = src.market.select("property_id", *[C.nan_to_null(F.col(m)).alias(m) for m in measures]).distinct()
+    unrevised = skew_join(known.where(F.col("r").isNull()), market, ["property_id"], detect_on=src.borrowers).select(
+        "response_id", "best_rate", *measures)
+    spread = F.col("best_rate") - F.col("market_rate_offer")
+    offers = (revised.unionByName(unrevised).withColumn("rate_spread", spread)
+              .where(C.is_eligible("ltv_ratio", "rate_spread", rules))
+              .groupBy("response_id").agg(F.max("rate_spread").alias("rate_spread"),
+                                          F.max("monthly_savings_est").alias("monthly_savings_est")))
+    eligible = F.col("rate_spread").isNotNull()
+    return once.join(offers, "response_id", "left").select(
+        "response_id", "borrower_id", "contacted_at", eligible.alias("eligible"), "rate_spread", "monthly_savings_est",
+        F.when(eligible, C.marketing_category("rate_spread", rules)).otherwise(rules.fallback_tier)
+        .alias("marketing_category"))
+
+
+def audience_changes(src: Sources, updates: DataFrame, start: dt.date, end: dt.date,
+                     rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Who enters the audience, leaves it or changes tier on each day after ``start``.
+
+    Every market version of a property adds its tier to its borrowers on the day it
+    takes effect and removes it on the day it is replaced. A running sum over a
+    borrower's few days of change then tells the highest tier that is left. No day's
+    audience is ever built.
+    """
+    versions = daily_versions(updates, start, end)
+    first_change = versions.groupBy("property_id").agg(F.min("from_day").alias("first"))
+    market = src.market.select("property_id", *[C.nan_to_null(F.col(m)).alias(m) for m in ("ltv_ratio", "market_rate_offer")])
+    base = (market.distinct().join(first_change, "property_id", "left")
+            .select("property_id", F.lit(start).alias("from_day"),
+                    F.coalesce(F.date_sub("first", 1), F.lit(end)).alias("to_day"), "ltv_ratio", "market_rate_offer")
+            .where(F.col("to_day") >= F.col("from_day")))
+    spread = F.col("best_rate") - F.col("market_rate_offer")
+    offers = (skew_join(_best_rates(src), versions.unionByName(base), ["property_id"], detect_on=src.borrowers)
+              .where(C.is_eligible("ltv_ratio", spread, rules))
+              .withColumn("tier", C.marketing_category(spread, rules)))
+    steps = offers.select("borrower_id", "tier", F.explode(F.array(
+        F.struct(F.col("from_day").alias("day"), F.lit(1).alias("by")),
+        F.struct(F.date_add("to_day", 1).alias("day"), F.lit(-1).alias("by")))).alias("step"))
+    labels = rules.tier_labels
+    by_day = steps.groupBy("borrower_id", "step.day").agg(
+        *[F.sum(F.when(F.col("tier") == label, F.col("step.by")).otherwise(0)).alias(f"t{i}") for i, label in enumerate(labels)])
+    days = Window.partitionBy("borrower_id").orderBy("day")  # a borrower has at most one row for each day
+    category = F.coalesce(*[F.when(F.sum(f"t{i}").over(days) > 0, F.lit(label)) for i, label in enumerate(labels)])
+    previous = F.lag("new_category").over(days)
+    change = (F.when(F.col("previous_category").isNull(), "entered").when(F.col("new_category").isNull(), "left")
+              .otherwise("moved"))
+    return (by_day.select("borrower_id", "day", category.alias("new_category"))
+            .withColumn("previous_category", previous)
+            .where((F.col("day") > F.lit(start)) & (F.col("day") <= F.lit(end))
+                   & ~F.col("previous_category").eqNullSafe(F.col("new_category")))
+            .select("day", "borrower_id", change.alias("change"), "previous_category", "new_category"))

@@ -30,6 +30,7 @@ JOBS = {
     "source_jobs": ["ad_hoc_sql", "latest_run", "source_row_counts", "non_empty_gate", "eligibility_funnel",
                     "source_quality_report", "referential_integrity_report"],
     "market_jobs": ["market_upsert", "tier_shift_after_refresh", "audience_size_by_day", "market_update_lateness"],
+    "history_jobs": ["contact_time_terms", "audience_change_feed"],
     "outreach_jobs": ["conversion_rates_by_segment", "contact_suppression", "spread_threshold_sweep",
                       "suppressed_call_list", "channel_effectiveness", "repeat_contact_fatigue"],
     "run_jobs": ["refi_audience_run", "audience_fallback_run"],
