@@ -15,9 +15,9 @@ placeholder e-mail) can hold a large share of all records.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refilens.functions import columns as C
@@ -92,6 +92,12 @@ def dedupe_by_identity(audience: DataFrame, resolved: DataFrame, *, hot: list[tu
     return best.select("match_id", "b.row.*")
 
 
+def test_arm(test_name: str, person: str, arms: Sequence[str] = ("A", "B")) -> Column:
+    """The arm of a person in a test, each equally likely, from a hash of the person's id keyed by the test's name."""
+    return F.element_at(F.array(*[F.lit(a) for a in arms]),
+                        (F.pmod(F.xxhash64(F.lit(test_name), F.col(person)), F.lit(len(arms))) + 1).cast("int"))
+
+
 def _keys_held(borrowers: DataFrame) -> DataFrame:
     keyed = identity_keys(borrowers)
     email = keyed.where(F.col("email_key").isNotNull()).select(

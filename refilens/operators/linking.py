@@ -45,8 +45,8 @@ def borrower_profile_rows(src: Sources, detect_on: Sources | None = None) -> Dat
 
 
 def link(src: Sources, mode: str = "borrower", *, hot: Sequence[tuple] | None = None,
-         detect_on: Sources | None = None) -> DataFrame:
-    """Linked rows with all 25 source columns (``property_id`` is the borrower's).
+         detect_on: Sources | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Linked rows with all 25 source columns (``property_id`` is the borrower's), and further ones named in ``keep``.
 
     ``hot`` lists the loan table's crowded join keys; otherwise they are counted
     on ``detect_on`` (tables with the same rows) or on ``src``.
@@ -61,7 +61,7 @@ def link(src: Sources, mode: str = "borrower", *, hot: Sequence[tuple] | None =
     else:
         loans = src.loans.withColumnRenamed("property_id", "property_id_loan")
         joined = skew_join(loans, profile, ["borrower_id"], hot=hot, detect_on=base.loans)
-    return joined.select(*WIDE_COLUMNS)
+    return joined.select(*WIDE_COLUMNS, *keep)
 
 
 def link_without_market(src: Sources, *, hot: Sequence[tuple] | None = None) -> DataFrame:

@@ -87,6 +87,16 @@ SELECT match_id, borrower_id, name, rate_spread, monthly_savings_est, marketing_
 """
 
 
+def message_test_assignment(spark: SparkSession, root: str, test_name: str = "message-test") -> DataFrame:
+    """The deduplicated audience split at random into arms A and B for testing two messages.
+
+    A person's arm depends on the test's name and the person alone, so it stays the
+    same in every run, and another test splits the audience anew.
+    """
+    people = entity_dedupe_audience(spark, root)
+    return people.select("match_id", "borrower_id", "marketing_category", I.test_arm(test_name, "match_id").alias("arm"))
+
+
 def engagement_flags(spark: SparkSession, root: str) -> DataFrame:
     """Raw engagement flag texts parsed to booleans with the count of active channels."""
     parsed = A.parse_flags(read_table(spark, root, "borrower_engagement"))

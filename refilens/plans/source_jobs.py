@@ -22,20 +22,11 @@ def source_read_declared(spark: SparkSession, root: str, table: str = "loan_info
                          out_dir: str | None = None) -> DataFrame:
     """Landed CSV lines of one table read with its declared schema; malformed lines are quarantined.
 
-    Every source table folder is read the same way: the accepted rows of each go to
-    ``<out>/<table>/`` and the rejected lines to ``<out>/quarantine/<table>/``.
-    The accepted rows of ``table`` are returned.
+    The lines of all source tables are parsed once and stored under ``<out>/lines``,
+    accepted and malformed ones apart. The accepted rows of ``table`` are returned.
     """
-    lines = read_table(spark, root, "landed_csv_lines")
-    out = out_dir or work_root(spark, "declared-read")
-    result = None
-    for name in SOURCE_TABLES:
-        good, bad = LD.read_declared(lines, name)
-        good.write.mode("overwrite").parquet(f"{out}/{name}")
-        write_csv(bad, f"{out}/quarantine/{name}")
-        if name == table:
-            result = spark.read.schema(good.schema).parquet(f"{out}/{name}")
-    return result
+    lines = LD.store_lines(read_table(spark, root, "landed_csv_lines"), out_dir or work_root(spark, "declared-read"))
+    return LD.typed_rows(lines, table)
 
 
 def source_read_inferred(spark: SparkSession, root: str) -> DataFrame:

@@ -103,3 +103,13 @@ def test_dedupe_keeps_one_row_per_entity(spark):
     resolved = spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "borrower_id long, match_id long")
     out = sorted(tuple(r) for r in I.dedupe_by_identity(audience, resolved).collect())
     assert out == [(1, 2, "A C", 1.1, 300.0, "Hot Lead"), (3, 3, None, 1.0, None, "Hot Lead")]
+
+
+def test_arms_are_balanced_stable_and_unrelated_between_tests(spark):
+    people = spark.range(10_000).withColumnRenamed("id", "match_id")
+    arms = people.select("match_id", I.test_arm("one", "match_id").alias("a"), I.test_arm("two", "match_id").alias("b"))
+    sizes = {(r["a"], r["b"]): r["count"] for r in arms.groupBy("a", "b").count().collect()}
+    assert set(sizes) == {(a, b) for a in "AB" for b in "AB"} and all(abs(n - 2500) < 250 for n in sizes.values())
+    some = arms.where("match_id % 7 = 3").repartition(5)
+    again = people.where("match_id % 7 = 3").select("match_id", I.test_arm("one", "match_id").alias("a"))
+    assert some.select("match_id", "a").exceptAll(again).count() == 0
