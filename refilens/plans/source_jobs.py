@@ -8,14 +8,15 @@ from pyspark.sql import types as T
 from refilens.functions.rules import DEFAULT_RULES, Rules
 from refilens.operators import quality as Q
 from refilens.operators.linking import link
-from refilens.plans.audience_jobs import LINKED_WIDE_SQL
+from refilens.plans.audience_jobs import LINKED_WIDE_SQL, UNIFIED_VIEW_NAME
+from refilens.sources import catalog as CT
 from refilens.sources import landed as LD
 from refilens.sources import runs as RN
 from refilens.sources.exports import write_csv
 from refilens.sources.landing import run_sql
 from refilens.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from refilens.sources.storage import materialize, work_root
-from refilens.sources.tables import read_sources, read_table
+from refilens.sources.tables import read_sources, read_table, table_path
 
 
 def source_read_declared(spark: SparkSession, root: str, table: str = "loan_information",
@@ -75,6 +76,33 @@ FROM u GROUP BY 1
 """
 
 
+# The view as text that a later session can run; NaN is read as NULL, as everywhere.
+UNIFIED_VIEW_DEFINITION = """
+SELECT b.borrower_id, b.first_name, b.last_name, nanvl(l.current_interest_rate, NULL) AS current_interest_rate,
+       nanvl(m.market_rate_offer, NULL) AS market_rate_offer, nanvl(m.ltv_ratio, NULL) AS ltv_ratio,
+       nanvl(m.monthly_savings_est, NULL) AS monthly_savings_est,
+       e.paperless_billing, e.email_open_last_30d, e.mobile_app_login_last_30d, e.sms_opt_in
+FROM borrower_information b
+JOIN market_equity m ON m.property_id = b.property_id
+JOIN borrower_engagement e ON e.borrower_id = b.borrower_id
+JOIN loan_information l ON l.borrower_id = b.borrower_id
+"""
+
+
+def lasting_catalog(spark: SparkSession, root: str, catalog_root: str | None = None) -> DataFrame:
+    """Register the source tables and the linked view in a catalog that later sessions open; returns what is in it."""
+    catalog_root = catalog_root or work_root(spark, "catalog")
+    tables = {t: CT.StoredTable(table_path(root, t), schema) for t, schema in SOURCE_SCHEMAS.items()}
+    CT.define(spark, catalog_root, tables, {UNIFIED_VIEW_NAME: UNIFIED_VIEW_DEFINITION})
+    return CT.describe(spark, catalog_root)
+
+
+LASTING_CATALOG_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS object_name, 'table' AS object_type, {len(schema)} AS column_count, "
+    f"CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t, schema in SOURCE_SCHEMAS.items()) + f"""
+UNION ALL SELECT '{UNIFIED_VIEW_NAME}', 'view', 11, CAST(count(*) AS BIGINT) FROM ({LINKED_WIDE_SQL})"""
+
+
 def latest_run(spark: SparkSession, root: str, skip_empty: bool = False) -> DataFrame:
     """The audience output the dashboard should read, from a listing of earlier runs."""
     return RN.latest_run(read_table(spark, root, "audience_runs"), skip_empty=skip_empty)

@@ -63,6 +63,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return store.exists(hadoop_path) and store.getFileStatus(hadoop_path).isDirectory()
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder of any store Spark can reach; none where it does not exist."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in store.listStatus(hadoop_path)] if store.exists(hadoop_path) else []
+
+
 class Scratch:
     """One job's intermediate tables, in a new folder under the shared checkpoint folder.
 

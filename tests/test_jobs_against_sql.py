@@ -27,7 +27,7 @@ JOBS = {
                        "engagement_filter", "rate_comparison_points", "segment_kpis", "channel_counts"],
     "identity_jobs": ["identity_keys", "identity_resolution", "hashed_identity_export", "entity_dedupe_audience",
                       "engagement_flags"],
-    "source_jobs": ["ad_hoc_sql", "latest_run", "source_row_counts", "non_empty_gate", "eligibility_funnel",
+    "source_jobs": ["ad_hoc_sql", "lasting_catalog", "latest_run", "source_row_counts", "non_empty_gate", "eligibility_funnel",
                     "source_quality_report", "referential_integrity_report"],
     "market_jobs": ["market_upsert", "tier_shift_after_refresh", "audience_size_by_day", "market_update_lateness"],
     "history_jobs": ["contact_time_terms", "audience_change_feed"],
