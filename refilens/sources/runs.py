@@ -45,11 +45,12 @@ def store_run(df: DataFrame, root: str, *, is_fallback: bool = False, run_id: st
     """Write ``df`` as the output of a new run, without publishing it yet; returns the run's record.
 
     The row count is read back from the written output (Parquet answers it from
-    file footers). A given ``run_id`` is overwritten, which makes a replayed
-    batch idempotent.
+    file footers). A given ``run_id`` may be stored again: its new output gets a
+    folder of its own, and its newer manifest row replaces the old one for readers.
     """
-    run_id = run_id or str(uuid.uuid4())
-    path = output_path(root, run_id, is_fallback, fmt)
+    attempt = str(uuid.uuid4())
+    path = output_path(root, f"{run_id}-{attempt}" if run_id else attempt, is_fallback, fmt)
+    run_id = run_id or attempt
     writer = df.write.mode("overwrite")
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
@@ -74,9 +75,11 @@ def append_manifest(spark: SparkSession, root: str, info: RunInfo) -> None:
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """The manifest rows; an empty table when no run was ever written."""
+    """The newest manifest row of each run; an empty table when no run was ever written."""
     try:
-        return spark.read.schema(RUN_MANIFEST).parquet(manifest_path(root))
+        rows = spark.read.schema(RUN_MANIFEST).parquet(manifest_path(root))
+        newest = rows.groupBy("run_id").agg(F.max_by(F.struct(*rows.columns), F.struct("modified", "path")).alias("run"))
+        return newest.select("run.*")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], RUN_MANIFEST)
@@ -85,7 +88,7 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def find_run(spark: SparkSession, root: str, run_id: str) -> RunInfo | None:
     """The published run of this id, if there is one."""
-    row = read_manifest(spark, root).where(F.col("run_id") == run_id).orderBy(F.desc("modified")).first()
+    row = read_manifest(spark, root).where(F.col("run_id") == run_id).first()
     return RunInfo(*(row[c] for c in ("run_id", "path", "is_fallback", "modified", "row_count"))) if row else None
 
 

@@ -5,13 +5,15 @@ each property's newest revision (a ``max`` over the revision ordering) in the
 checkpointed state store and emits, per micro-batch, only the properties whose
 newest revision changed. ``foreachBatch`` then
 
-1. stores those changes under ``revisions/batch_id=<n>`` (overwritten on replay),
-2. rebuilds the effective market table from every stored change up to ``n``,
-3. recomputes the audience and publishes it as run ``market-refresh-<n>``,
-   unless that run is published already, and then appends the manifest row.
-
-Restarting from the checkpoint neither loses nor repeats a batch: the state
-store and the batch-keyed outputs are both exactly-once.
+1. merges them into the table of newest revisions so far,
+2. rebuilds the effective market table from it,
+3. recomputes the audience and publishes it as run ``market-refresh-<n>``.
+
+The merged table has two places that batches use in turn: each reads its
+predecessor's and overwrites the other, so no batch reads more than one table and its
+own changes, and a replayed batch finds what it started from. A replay publishes its
+run anew, in a new folder with a newer manifest row, so readers of the old output are
+not disturbed. State is kept in RocksDB, off the heap of the executors.
 """
 
 from __future__ import annotations
@@ -25,11 +27,12 @@ from refilens.plans.audience_jobs import audience_from
 from refilens.sources import runs as RN
 from refilens.sources.schemas import MARKET_MEASURES, MARKET_RATE_UPDATES
 from refilens.sources.tables import Sources, clean_nan
+from refilens.streaming.state import rocksdb_state
 
 
-def revisions_path(root: str) -> str:
-    """Folder of the per-batch revision changes."""
-    return f"{root.rstrip('/')}/revisions"
+def newest_path(root: str, batch_id: int) -> str:
+    """Folder of the newest revisions after a batch; every second batch uses the same one."""
+    return f"{root.rstrip('/')}/newest/place={batch_id % 2}"
 
 
 def run_id_for(batch_id: int) -> str:
@@ -37,22 +40,21 @@ def run_id_for(batch_id: int) -> str:
     return f"market-refresh-{batch_id:09d}"
 
 
-def _newest_so_far(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
-    stored = (spark.read.schema(schema.add("batch_id", "long")).parquet(revisions_path(root))
-              .where(F.col("batch_id") <= F.lit(batch_id)))
-    return (stored.groupBy("property_id").agg(F.max("r").alias("r"))
+def merge_newest(changed: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """The newest revision of every property after this batch: its predecessor's table with the changes."""
+    spark = changed.sparkSession
+    if batch_id > 0:
+        changed = changed.unionByName(spark.read.schema(changed.schema).parquet(newest_path(root, batch_id - 1)))
+    merged = changed.groupBy("property_id").agg(F.max("r").alias("r"))
+    merged.write.mode("overwrite").parquet(newest_path(root, batch_id))
+    return (spark.read.schema(merged.schema).parquet(newest_path(root, batch_id))
             .select("property_id", *[F.col(f"r.{c}").alias(c) for c in (*MARKET_MEASURES, *MK.REVISION_ORDER)]))
 
 
 def refresh_batch(changed: DataFrame, batch_id: int, *, sources: Sources, base_market: DataFrame, root: str,
                   rules: Rules = DEFAULT_RULES, fmt: str = "parquet") -> RN.RunInfo:
-    """Handle one micro-batch of changed newest revisions; idempotent for a replayed ``batch_id``."""
-    spark = changed.sparkSession
-    published = RN.find_run(spark, root, run_id_for(batch_id))
-    if published:  # the batch was finished before a restart; its output stays as it is
-        return published
-    changed.write.mode("overwrite").parquet(f"{revisions_path(root)}/batch_id={batch_id}")
-    market = MK.apply_revisions(base_market, _newest_so_far(spark, root, batch_id, changed.schema))
+    """Handle one micro-batch of changed newest revisions; a replay replaces the run of its ``batch_id``."""
+    market = MK.apply_revisions(base_market, merge_newest(changed, batch_id, root))
     audience = audience_from(sources.with_market(clean_nan(market)), "borrower", rules)
     return RN.write_run(audience, root, run_id=run_id_for(batch_id), fmt=fmt)
 
@@ -73,4 +75,5 @@ def start_market_refresh(spark: SparkSession, feed_dir: str, *, sources: Sources
                                                          root=root, rules=rules))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with rocksdb_state(spark):
+        return writer.start()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from refilens.functions import columns as C
 from refilens.operators.outreach import channel_key
 from refilens.sources.schemas import CAMPAIGN_RESPONSES
+from refilens.streaming.state import rocksdb_state
 
 ROLLUP_KEYS = ("campaign", "channel_key", "contact_day")
 
@@ -55,7 +56,8 @@ def start_response_rollup(spark: SparkSession, feed_dir: str, root: str, *, chec
         .foreachBatch(lambda df, batch_id: _store(df, batch_id, root))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with rocksdb_state(spark):
+        return writer.start()
 
 
 def read_rollup(spark: SparkSession, root: str) -> DataFrame:

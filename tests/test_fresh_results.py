@@ -10,8 +10,11 @@ from conftest import SF_SMALL
 from pyspark.sql import functions as F
 
 from refilens.operators.joins import skew_join
+from refilens.operators.market import effective_market, revision_key
 from refilens.plans import analysis_jobs, audience_jobs, identity_jobs, stream_jobs
+from refilens.plans.audience_jobs import audience_from
 from refilens.sources import runs
+from refilens.sources.tables import clean_nan, read_sources, read_table
 from refilens.streaming import market_refresh
 
 
@@ -46,12 +49,28 @@ def test_folders_read_like_files(spark, folders, job):
     assert from_folders and from_folders == sorted(map(str, job(spark, SF_SMALL).collect()))
 
 
-def test_replayed_batch_leaves_one_manifest_row(spark, scratch_dir):
-    audience = audience_jobs.qualified_audience(spark, SF_SMALL)
-    first = runs.write_run(audience, scratch_dir, run_id=market_refresh.run_id_for(3))
-    again = market_refresh.refresh_batch(audience, 3, sources=None, base_market=None, root=scratch_dir)
-    assert again.path == first.path and runs.read_manifest(spark, scratch_dir).count() == 1
-    assert runs.read_latest(spark, scratch_dir).count() == audience.count()
+def test_replayed_batch_replaces_its_run(spark, scratch_dir):
+    src, market = read_sources(spark, SF_SMALL), read_table(spark, SF_SMALL, "market_equity", raw=True)
+    updates = read_table(spark, SF_SMALL, "market_rate_updates", raw=True)
+
+    def batch(number, rows):
+        changed = rows.groupBy("property_id").agg(F.max(revision_key()).alias("r"))
+        return market_refresh.refresh_batch(changed, number, sources=src, base_market=market, root=scratch_dir)
+
+    def expected(rows):
+        return audience_from(src.with_market(clean_nan(effective_market(market, rows)))).count()
+
+    early, late = updates.where("update_id % 3 = 0"), updates.where("update_id % 3 = 1")
+    batch(0, early)
+    first = batch(1, late.where("update_id % 2 = 0"))
+    again = batch(1, late)  # the same batch with more rows, as after a restart
+    assert again.run_id == first.run_id and again.path != first.path
+    assert runs.read_manifest(spark, scratch_dir).count() == 2
+    assert runs.find_run(spark, scratch_dir, first.run_id).path == again.path
+    assert runs.read_latest(spark, scratch_dir).count() == expected(early.unionByName(late))
+    assert runs.read_run(spark, first.path).count() == first.row_count  # the old output stays readable
+    batch(2, updates)
+    assert runs.read_latest(spark, scratch_dir).count() == expected(updates)
 
 
 @pytest.mark.parametrize("how", ["left", "left_anti"])

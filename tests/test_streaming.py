@@ -103,3 +103,16 @@ def test_market_upsert_in_batches_equals_one_upsert(spark, scratch_dir):
     b = [tuple(r) for r in read_market_table(spark, split).collect()]
     assert_same_rows(a, b)
     assert len(b) == len(a)
+
+
+def test_state_is_kept_in_rocksdb(spark, scratch_dir):
+    import glob
+
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    feed, source = _feed(scratch_dir, "campaign_responses")
+    shutil.copy(source, os.path.join(feed, "part1.parquet"))
+    RS.start_response_rollup(spark, feed, os.path.join(scratch_dir, "out")).awaitTermination()
+    assert spark.conf.get(setting, None) == before
+    state = os.path.join(scratch_dir, "out", "_checkpoint", "state")
+    assert glob.glob(f"{state}/**/*.zip", recursive=True) or glob.glob(f"{state}/**/*.changelog", recursive=True)
