@@ -37,6 +37,7 @@ COPY_RATIO = 1.1
 LEAST_LISTS_READ = 48
 READ_RATIO = 1.6
 PART_ROWS = 5_000
+WALK_WIDTH = 48  # best centroids that a walk keeps at least
 QUERY_STEP = 100
 
 
@@ -71,7 +72,11 @@ def balanced_centroids(sample: np.ndarray, count: int, rounds: int = 8) -> np.nd
 
 @dataclass
 class CentroidGraph:
-    """Centroids with links to their nearest others, searched by always walking on from the best found."""
+    """Centroids with links to their nearest others, searched by always walking on from the best found.
+
+    A walk follows the links of each centroid once and ends when those of all the best
+    found have been followed, so it costs at most one look at each centroid.
+    """
 
     centroids: np.ndarray
     links: np.ndarray
@@ -79,35 +84,45 @@ class CentroidGraph:
 
     @classmethod
     def of(cls, centroids: np.ndarray, degree: int = 16) -> "CentroidGraph":
-        links = [np.argsort(_distances(centroids[i:i + 500], centroids), 1, kind="stable")[:, 1:degree + 1]
+        """Links go to the nearest centroids, and to ever farther ones, so that walks leave closed groups."""
+        ranks = [*range(1, degree + 1)]
+        while 2 * ranks[-1] < len(centroids):
+            ranks.append(2 * ranks[-1])
+        ranks = [r for r in ranks if r < len(centroids)]
+        links = [np.argsort(_distances(centroids[i:i + 500], centroids), 1, kind="stable")[:, ranks]
                  for i in range(0, len(centroids), 500)]
         entries = np.linspace(0, len(centroids) - 1, min(64, len(centroids))).astype(np.int64)
         return cls(centroids, np.concatenate(links), entries)
 
     def nearest(self, rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Per row the numbers of the ``count`` nearest centroids found, and their distances; -1 fills up."""
-        count, everyone = min(count, len(self.centroids)), np.arange(len(rows))[:, None]
-        best = np.broadcast_to(self.entries, (len(rows), len(self.entries)))
-        width, before = max(count, 16), None
-        if 2 * width * self.links.shape[1] >= len(self.centroids):  # two steps of a walk would cost more than all
-            far = np.sqrt(_distances(rows, self.centroids))
-            best = np.argsort(far, 1, kind="stable")[:, :count]
-            return best, far[everyone, best]
+        total, everyone = len(self.centroids), np.arange(len(rows))[:, None]
+        count = min(count, total)
+        width = min(max(count, WALK_WIDTH), total)
+        far = np.full((len(rows), total), np.inf)
+        far[:, self.entries] = _distances(rows, self.centroids[self.entries])
+        followed = np.zeros(far.shape, bool)
         while True:
-            reached = np.sort(np.concatenate([best, self.links[best].reshape(len(rows), -1)], 1), 1)
-            far = np.sqrt(((self.centroids[reached] - rows[:, None]) ** 2).sum(2))
-            far[:, 1:][reached[:, 1:] == reached[:, :-1]] = np.inf
-            order = np.argsort(far, 1, kind="stable")[:, :width]
-            best, far = reached[everyone, order], far[everyone, order]
-            if before is not None and far.shape == before.shape and (far == before).all():
-                return np.where(np.isinf(far), -1, best)[:, :count], far[:, :count]
-            before = far
+            best = np.argpartition(far, width - 1, 1)[:, :width]
+            row, place = np.nonzero(~followed[everyone, best] & np.isfinite(far[everyone, best]))
+            if not len(row):
+                break
+            centroid = best[row, place]
+            followed[row, centroid] = True
+            reached = np.unique((row[:, None] * total + self.links[centroid]).ravel())
+            reached = reached[np.isinf(far.ravel()[reached])]
+            row, centroid = reached // total, reached % total
+            far[row, centroid] = ((self.centroids[centroid] - rows[row]) ** 2).sum(1)
+        best = np.argsort(far, 1, kind="stable")[:, :count]
+        far = np.sqrt(far[everyone, best])
+        return np.where(np.isinf(far), -1, best), far
 
     def lists_for(self, rows: np.ndarray, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and centroid numbers: for each row the centroids within ``ratio`` of its nearest."""
         found = [np.zeros((2, 0), np.int64)]
-        for i in range(0, len(rows), 64):
-            best, far = self.nearest(rows[i:i + 64], most)
+        step = max(1, 2_000 // max(most, WALK_WIDTH))  # bounds the distances held at a time
+        for i in range(0, len(rows), step):
+            best, far = self.nearest(rows[i:i + step], most)
             row, column = np.nonzero((best >= 0) & (far <= far[:, :1] * ratio + 1e-12))
             found.append(np.stack([row + i, best[row, column]]))
         return tuple(np.concatenate(found, 1))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from refilens.llm.nearest import nearest_neighbours
+from refilens.llm.nearest import CentroidGraph, lists_read, nearest_neighbours
 from refilens.sources.tables import read_table
 
 
@@ -67,3 +67,20 @@ def test_copies_ties_and_odd_vectors(spark):
     few = by_query(nearest_neighbours(table.where("vec_id in (1, 102, 103)"), F.lit(True)))
     assert {q: [i for i, _ in f] for q, f in few.items()} == {1: [102, 103], 102: [103, 1], 103: [102, 1]}
     assert nearest_neighbours(table.where("vec_id = -1"), F.lit(True)).collect() == []
+
+
+def test_walks_find_the_nearest_centroids():
+    pick = np.random.default_rng(8)
+    for total in (1, 3, 40, 700, 3000):
+        centroids = pick.normal(size=(max(1, total // 20), 24))[pick.integers(0, max(1, total // 20), total)]
+        centroids = centroids + 0.5 * pick.normal(size=centroids.shape)
+        rows = centroids[pick.integers(0, total, 50)] + 0.2 * pick.normal(size=(50, 24))
+        exact = np.sqrt(((rows[:, None] - centroids) ** 2).sum(2))
+        for count in (4, lists_read(total)):
+            found, far = CentroidGraph.of(centroids).nearest(rows, count)
+            count = min(count, total)
+            assert found.shape == (50, count) and (np.diff(far, axis=1) >= 0).all()
+            assert np.allclose(far, exact[np.arange(50)[:, None], found])
+            want = np.argsort(exact, 1)[:, :count]
+            hits = sum(len(set(a) & set(b)) for a, b in zip(found.tolist(), want.tolist()))
+            assert hits >= 0.97 * 50 * count
