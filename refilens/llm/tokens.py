@@ -55,12 +55,13 @@ class _Lookup(dict):
 class WordEncoder:
     """Ids of texts as little-endian bytes, ``width`` bytes for each id.
 
-    Strings that look like special tokens are ordinary text.
+    Texts that hold the name of a special token are encoded whole, so that it gets its own id.
     """
 
     def __init__(self, path: str, width: int = 4, cached_pieces: int = CACHED_PIECES):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, names)), re.IGNORECASE) if names else None
         if self.tokenizer.get_vocab_size() > 1 << 8 * width:
             raise ValueError(f"{width} bytes do not hold the ids of {path}")
         self.width = width
@@ -92,6 +93,8 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; null counts as empty."""
+        if text and self.added and self.added.search(text):
+            return self.encode_plainly(text)
         return b"".join(map(self.pieces.__getitem__, self._cut(text))) if text else b""
 
 

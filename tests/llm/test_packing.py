@@ -9,6 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from refilens.llm import packing
 from refilens.llm.tokens import WordEncoder, tokenizer_path
@@ -103,3 +104,14 @@ def test_sequences_hold_the_ids_in_order(spark):
     for r in placed.collect():
         assert whole[r["sequence_id"]][2 * r["offset"]:2 * (r["offset"] + r["length"])] == bytes(r["ids"])
     assert sum(map(len, whole.values())) == sum(2 * r["length"] for r in placed.collect())
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_names_of_special_tokens_get_their_own_ids(name):
+    path = tokenizer_path(name)
+    plain = Tokenizer.from_file(path)
+    special = [token.content for token in plain.get_added_tokens_decoder().values()]
+    assert special
+    for text in [f"hello {s} q" for s in special] + [special[0] * 3, "".join(special), f"É {special[0]}\n中", "no such name"]:
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert WordEncoder(path).encode(text) == np.array(ids, "<u4").tobytes()
