@@ -63,22 +63,11 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], name: str = "position"
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-def preview(df: DataFrame, n: int = 10) -> DataFrame:
-    """Any ``n`` rows, for a quick look; stops reading once it has them."""
-    return df.limit(n)
-
-
 def savings_order() -> list[Column]:
     """Monthly savings descending (NULLs last), then borrower id."""
     return [F.col("monthly_savings_est").desc_nulls_last(), F.col("borrower_id").asc_nulls_last()]
 
 
-def by_savings(df: DataFrame) -> DataFrame:
-    """Full sort by monthly savings, largest first, ties by borrower and loan."""
-    order = savings_order() + ([F.col("loan_id").asc_nulls_last()] if "loan_id" in df.columns else [])
-    return df.orderBy(*order, tie_spreader(df))
-
-
 def dial_priority(routes: Sequence[TierRoute] = DEFAULT_ROUTES, col: str = "marketing_category") -> Column:
     """Dial priority of the row's tier from the outreach routes; NULL for tiers not routed."""
     expr = None

@@ -7,15 +7,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refilens.functions import columns as C
 from refilens.functions.rules import DEFAULT_RULES, Rules
-from refilens.operators import audience as A
 from refilens.operators import market as MK
-from refilens.operators.linking import densify, link, link_without_market
+from refilens.operators.joins import skew_join
+from refilens.operators.linking import densify, link_without_market
 from refilens.plans.sql_fragments import CLEAN_LOANS
 from refilens.sources.market_table import upsert_market
 from refilens.sources.schemas import MARKET_MEASURES
 from refilens.sources.storage import work_root
-from refilens.sources.tables import read_sources, read_table
+from refilens.sources.tables import clean_nan, read_sources, read_table
 
 REPLAY_START = dt.date(2026, 1, 1)
 REPLAY_END = dt.date(2026, 3, 31)
@@ -52,16 +53,24 @@ MARKET_UPSERT_SQL = (_NEWEST_SQL + "UNION ALL" + _UNTOUCHED_SQL).format(updates=
 
 
 def tier_shift_after_refresh(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Linked rows per tier before and after applying the market revisions."""
-    src = read_sources(spark, root)
+    """Linked rows per tier before and after applying the market revisions.
+
+    Loans are linked to their borrowers once and counted by property and rate; both
+    market tables are scored against these counts.
+    """
     updates = read_table(spark, root, "market_rate_updates", raw=True)
-    after_src = src.with_market(MK.effective_market(read_table(spark, root, "market_equity", raw=True), updates))
+    market = read_table(spark, root, "market_equity", raw=True)
+    loans = (link_without_market(read_sources(spark, root)).groupBy("property_id", "current_interest_rate")
+             .agg(F.count(F.lit(1)).alias("n")))
 
-    def counts(s, name):
-        return (link(s, "borrower").transform(A.explain_eligibility, rules)
-                .groupBy("marketing_category").agg(F.count(F.lit(1)).alias(name)))
+    def counts(terms: DataFrame, name: str) -> DataFrame:
+        spread = F.col("current_interest_rate") - F.col("market_rate_offer")
+        tier = F.when(C.is_eligible("ltv_ratio", spread, rules), C.marketing_category(spread, rules))
+        return (skew_join(clean_nan(terms).select("property_id", "ltv_ratio", "market_rate_offer"), loans, ["property_id"],
+                          detect_on=market)
+                .groupBy(F.coalesce(tier, F.lit(rules.fallback_tier)).alias("marketing_category")).agg(F.sum("n").alias(name)))
 
-    before, after = counts(src, "rows_before"), counts(after_src, "rows_after")
+    before, after = counts(market, "rows_before"), counts(MK.effective_market(market, updates), "rows_after")
     grid = densify(before.join(after, "marketing_category", "full"),
                    {"marketing_category": list(rules.tier_labels)}, {"rows_before": 0, "rows_after": 0})
     order = F.array_position(F.array(*[F.lit(t) for t in rules.tier_labels]), F.col("marketing_category"))

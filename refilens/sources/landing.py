@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refilens.sources.exports import CSV_OPTIONS, write_csv
 from refilens.sources.schemas import SOURCE_SCHEMAS
-from refilens.sources.tables import Sources
 
 
 def raw_path(root: str, table: str) -> str:
@@ -91,11 +90,3 @@ def run_sql(spark: SparkSession, query: str, out: str | None = None) -> DataFram
     if out:
         write_csv(result, out)
     return result
-
-
-def registered_sources(spark: SparkSession) -> Sources:
-    """The four registered source views as a ``Sources`` bundle."""
-    return Sources(
-        spark.table("borrower_information"), spark.table("loan_information"),
-        spark.table("market_equity"), spark.table("borrower_engagement"),
-    )

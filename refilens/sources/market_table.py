@@ -13,19 +13,16 @@ from pyspark.sql import functions as F
 
 from refilens.operators import market as MK
 from refilens.sources.schemas import MARKET_MEASURES
+from refilens.sources.storage import folder_names
 
 REVISION_COLUMNS = ("property_id", *MARKET_MEASURES, "as_of", "received_at", "update_id")
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest stored version number, or None when the table was never written."""
-    try:
-        stored = spark.read.parquet(root)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return stored.agg(F.max("version")).first()[0]
+    """Highest number among the stored versions that are complete, or None when the table was never written."""
+    numbers = sorted((int(name.removeprefix("version=")) for name in folder_names(spark, root) if name.startswith("version=")),
+                     reverse=True)
+    return next((n for n in numbers if "_SUCCESS" in folder_names(spark, f"{root.rstrip('/')}/version={n}")), None)
 
 
 def read_market_table(spark: SparkSession, root: str) -> DataFrame:
