@@ -92,13 +92,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                                          F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first"))))
     removed = scratch.store(
         later.where("first <= last").groupBy("doc")
-        .agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-        .select(F.col("doc").alias("removed_doc"), F.col("spans").alias("removed_spans")), "removed")
+        .agg(F.collect_set(F.struct("first", "last")).alias("spans")), "removed")
     # The spans grow with the corpus, so they are merged with the texts at every size, never broadcast.
-    joined = in_small_batches(docs).join(
-        removed.hint("merge"), document_key(id_col, text_col) == F.col("removed_doc"), "left")
-    cleaned = _without_lines(F.col(text_col), F.col("removed_spans"))
-    return joined.select(*[cleaned.alias(c) if c == text_col else docs[c] for c in docs.columns])
+    # The documents' own columns stay together in one, so their names clash with nothing.
+    whole = in_small_batches(docs).select(document_key(id_col, text_col).alias("doc"), F.struct("*").alias("row"))
+    row = F.col("row")
+    cleaned = _without_lines(row[text_col], F.col("spans"))
+    return whole.join(removed.hint("merge"), "doc", "left").select(
+        *[(cleaned if c == text_col else row[c]).alias(c) for c in docs.columns])
 
 
 def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -63,3 +63,11 @@ def test_long_lines_repeat_in_part_or_whole(spark):
     texts = {r["doc_id"]: r["text"].strip() for r in got.collect()}
     assert texts == {1: one, 2: "", 3: own, 4: endless, 5: "top\nend", 6: short, 7: short,
                      8: ("\u00a0\u2028 \t" + own.replace(" ", "\u00a0", 3) + "\r\n \t").strip()}
+
+
+def test_clashing_column_names(spark):
+    frame = spark.createDataFrame([(i, "one\ntwo\nthree", i, i, i, i) for i in range(2)],
+                                  "doc_id long, text string, removed_spans int, removed_doc int, doc int, spans int")
+    got = remove_repeated_passages(frame)
+    assert got.columns == frame.columns
+    assert sorted(map(tuple, got.collect())) == [(0, "one\ntwo\nthree", 0, 0, 0, 0), (1, "", 1, 1, 1, 1)]
