@@ -81,6 +81,6 @@ def test_prefixes_of_similar_sets_share_enough():
         both = len(np.intersect1d(a, b))
         if 100 * both < 85 * len(union):
             continue
-        one, other = (jaccard.prefix_of(x, counts, 20, 85) for x in (a, b))
-        must = -(-85 * (len(a) + len(b)) // 185) - max(len(a) - len(one), len(b) - len(other))
-        assert len(np.intersect1d(one, other)) >= max(must, 1)
+        (one, share), (other, share_b) = (jaccard.prefix_of(x, counts, 20, 85) for x in (a, b))
+        share, must = min(share, share_b), -(-85 * (len(a) + len(b)) // 185)
+        assert len(np.intersect1d(one[:len(a) - must + share], other[:len(b) - must + share])) >= share > 0
