@@ -13,11 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refilens.functions import columns as C
-from refilens.functions.rules import DEFAULT_RULES, FLAG_COLUMNS, Rules
+from refilens.functions.rules import (
+    DEFAULT_REVENUE_ASSUMPTIONS, DEFAULT_RULES, FLAG_COLUMNS, RevenueAssumption, Rules,
+)
 from refilens.operators.joins import find_hot_keys, skew_join
 from refilens.sources.storage import materialize
 
 UNKNOWN_SEGMENT = "Unknown"
+CHANNELS = ("phone", "email", "sms", "mail")
+PRIOR_CONTACTS = 20  # how many contacts of average outcome a rate starts from
 DEFAULT_THRESHOLDS = (0.50, 0.75, 1.00, 1.25, 1.50, 1.75, 2.00)
 
 
@@ -91,6 +95,97 @@ def response_rate_by_prior_contacts(responses: DataFrame) -> DataFrame:
             .withColumn("response_rate", F.col("responses") / F.col("contacts")))
 
 
+def credited_revenue(responses: DataFrame, rules: Rules = DEFAULT_RULES,
+                     assumptions: Sequence[RevenueAssumption] = DEFAULT_REVENUE_ASSUMPTIONS) -> DataFrame:
+    """Conversions and their revenue per campaign and channel, shared among the contacts that led to them.
+
+    A conversion's path is the conversion and all contacts of the borrower since the
+    one before; each gets an equal share. Earlier conversions are counted over a
+    borrower's hours first and then within the hour, and paths are summed up by
+    campaign and channel before their shares are taken, so that no task has to hold
+    all contacts of one borrower.
+    """
+    revenue = F.lit(0.0)
+    for a in assumptions:
+        revenue = F.when(segment_key("segment", rules) == F.lit(a.segment), F.lit(a.revenue_per_conversion)).otherwise(revenue)
+    won = F.coalesce(F.col("converted"), F.lit(False))
+    contacts = distinct_responses(responses).select(
+        "borrower_id", "campaign", channel_key().alias("channel_key"), "contacted_at", "response_id",
+        F.floor(F.unix_seconds("contacted_at") / 3600).alias("hour"),
+        won.cast("long").alias("won"), F.when(won, revenue).otherwise(F.lit(0.0)).alias("revenue"))
+
+    def won_before(by: list[str], *order: str) -> Column:
+        window = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("won").over(window), F.lit(0))
+
+    hours = (contacts.groupBy("borrower_id", "hour").agg(F.sum("won").alias("won"))
+             .select("borrower_id", "hour", won_before(["borrower_id"], "hour").alias("before_hour")))
+    path = Window.partitionBy("borrower_id", "path")
+    steps = (contacts.withColumn("in_hour", won_before(["borrower_id", "hour"], "contacted_at", "response_id"))
+             .join(hours, ["borrower_id", "hour"])
+             .groupBy("borrower_id", (F.col("before_hour") + F.col("in_hour")).alias("path"), "campaign", "channel_key")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("won").alias("won"), F.sum("revenue").alias("revenue"))
+             .withColumn("share", F.col("n") / F.sum("n").over(path))
+             .withColumns({"credit": F.col("share") * F.sum("won").over(path),
+                           "credited": F.col("share") * F.sum("revenue").over(path)}))
+    return (steps.groupBy("campaign", "channel_key")
+            .agg(F.sum("n").alias("contacts"), F.sum("won").alias("conversions"),
+                 F.sum("credit").alias("credited_conversions"), F.sum("credited").alias("credited_revenue"))
+            .withColumn("revenue_per_contact", F.col("credited_revenue") / F.col("contacts")))
+
+
+def learned_response_rates(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``marketing_category, channel, response_probability`` for every tier and channel, learned from past contacts.
+
+    A tier's rate on a channel starts from the channel's rate over all tiers, and that
+    from the rate of all contacts, as if ``PRIOR_CONTACTS`` contacts had shown it. So
+    rare combinations get a sensible value, and common ones their own.
+    """
+    seen = (distinct_responses(responses).where(F.col("responded").isNotNull())
+            .groupBy(segment_key("segment", rules).alias("marketing_category"), channel_key().alias("channel"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if("responded").alias("yes")))
+
+    def rate(table: DataFrame, by: list[str], name: str) -> DataFrame:
+        return table.groupBy(*by).agg(F.sum("n").alias(f"{name}_n"), F.sum("yes").alias(f"{name}_yes"))
+
+    def drawn_to(prior: Column, name: str) -> Column:
+        n, yes = (F.coalesce(F.col(f"{name}_{c}"), F.lit(0)) for c in ("n", "yes"))
+        return (yes + PRIOR_CONTACTS * prior) / (n + PRIOR_CONTACTS)
+
+    grid = seen.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, rules.tier_labels))).alias("marketing_category"))
+    grid = grid.select("*", F.explode(F.array(*map(F.lit, CHANNELS))).alias("channel"))
+    known = (grid.join(rate(seen, ["marketing_category", "channel"], "own"), ["marketing_category", "channel"], "left")
+             .join(rate(seen, ["channel"], "channel"), "channel", "left")
+             .join(rate(seen.withColumn("all", F.lit(1)), ["all"], "all").drop("all"), F.lit(True), "left"))
+    overall = drawn_to(F.lit(0.5), "all")
+    return known.select("marketing_category", "channel",
+                        drawn_to(drawn_to(overall, "channel"), "own").alias("response_probability"))
+
+
+def preferred_channels(audience: DataFrame, borrowers: DataFrame, engagement: DataFrame, rates: DataFrame,
+                       rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``borrower_id, channel, response_probability, preference``: the channels open to each borrower, best first.
+
+    Phone and e-mail need an entry in some borrower record, text messages a phone and
+    consent in every engagement row; mail is always open. ``rates`` has a row per tier
+    and channel, so it is broadcast.
+    """
+    def given(c: str) -> Column:
+        return F.coalesce(F.bool_or(C.strip_blank(c) != ""), F.lit(False)).alias(c)
+
+    tiers = audience.groupBy("borrower_id").agg(C.marketing_category(F.max("rate_spread"), rules).alias("marketing_category"))
+    reach = borrowers.groupBy("borrower_id").agg(given("phone"), given("email"))
+    consent = engagement.groupBy("borrower_id").agg(F.bool_and(C.to_flag("sms_opt_in", rules)).alias("sms"))
+    is_open = {"phone": F.col("phone"), "email": F.col("email"), "mail": F.lit(True),
+               "sms": F.col("phone") & F.coalesce("sms", F.lit(False))}
+    channels = F.array_compact(F.array(*[F.when(is_open[c], F.lit(c)) for c in CHANNELS]))
+    best_first = Window.partitionBy("borrower_id").orderBy(F.desc("response_probability"), "channel")
+    return (tiers.join(reach, "borrower_id").join(consent, "borrower_id", "left")
+            .select("borrower_id", "marketing_category", F.explode(channels).alias("channel"))
+            .join(F.broadcast(rates), ["marketing_category", "channel"])
+            .select("borrower_id", "channel", "response_probability", F.row_number().over(best_first).alias("preference")))
+
+
 def suppressed_borrowers(responses: DataFrame, as_of: dt.datetime, window: dt.timedelta) -> DataFrame:
     """Borrowers who converted, or were contacted in ``[as_of - window, as_of)``."""
     start = as_of - window

@@ -51,6 +51,34 @@ FROM p GROUP BY prior_contacts
 """
 
 
+def campaign_revenue_credit(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Revenue of past conversions per campaign and channel, shared among the contacts that led to them."""
+    return O.credited_revenue(read_table(spark, root, "campaign_responses"), rules)
+
+
+CAMPAIGN_REVENUE_CREDIT_SQL = rf"""
+WITH c AS (SELECT *, lower(regexp_replace(channel, '^\s+|\s+$', '', 'g')) AS channel_key,
+                  CAST(coalesce(converted, false) AS INT) AS won,
+                  CASE lower(regexp_replace(segment, '^\s+|\s+$', '', 'g')) WHEN 'immediate action' THEN 45000.0::DOUBLE
+                    WHEN 'hot lead' THEN 25000.0 WHEN 'watchlist' THEN 10000.0 ELSE 0.0 END AS worth
+           FROM ({_DISTINCT_RESPONSES})),
+p AS (SELECT *, coalesce(sum(won) OVER (PARTITION BY borrower_id ORDER BY contacted_at, response_id
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS path FROM c),
+s AS (SELECT *, sum(won) OVER w / count(*) OVER w AS credit, sum(won * worth) OVER w / count(*) OVER w AS revenue
+      FROM p WINDOW w AS (PARTITION BY borrower_id, path))
+SELECT campaign, channel_key, CAST(count(*) AS BIGINT) AS contacts, CAST(sum(won) AS BIGINT) AS conversions,
+       sum(credit) AS credited_conversions, sum(revenue) AS credited_revenue, sum(revenue) / count(*) AS revenue_per_contact
+FROM s GROUP BY campaign, channel_key
+"""
+
+
+def channel_preference(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How likely each audience borrower is to respond on each channel open to them, best channel first."""
+    src = read_sources(spark, root)
+    rates = O.learned_response_rates(read_table(spark, root, "campaign_responses"), rules)
+    return O.preferred_channels(qualified_audience(spark, root, rules), src.borrowers, src.engagement, rates, rules)
+
+
 def contact_suppression(spark: SparkSession, root: str, as_of: dt.datetime = SUPPRESSION_AS_OF,
                         window: dt.timedelta = SUPPRESSION_WINDOW) -> DataFrame:
     """The audience without borrowers who converted or were contacted in the last 30 days."""

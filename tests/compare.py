@@ -19,7 +19,7 @@ def _norm(v, digits: int):
         return round(float(v), digits)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return v
+    return tuple(v) if isinstance(v, list) else v
 
 
 def rows_of_spark(df):

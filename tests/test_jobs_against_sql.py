@@ -32,7 +32,9 @@ JOBS = {
     "market_jobs": ["market_upsert", "tier_shift_after_refresh", "audience_size_by_day", "market_update_lateness"],
     "history_jobs": ["contact_time_terms", "audience_change_feed"],
     "outreach_jobs": ["conversion_rates_by_segment", "contact_suppression", "spread_threshold_sweep",
-                      "suppressed_call_list", "channel_effectiveness", "repeat_contact_fatigue"],
+                      "suppressed_call_list", "channel_effectiveness", "repeat_contact_fatigue",
+                      "campaign_revenue_credit"],
+    "person_jobs": ["single_borrower_view"],
     "run_jobs": ["refi_audience_run", "audience_fallback_run"],
     "stream_jobs": ["market_refresh_stream", "response_stream_rollup"],
 }
