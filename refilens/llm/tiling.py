@@ -6,33 +6,40 @@ marked as a tile, again and again, until only runs under three words are left.
 The share of the item's words under tiles tells how much of it the document
 contains, in whatever order its parts appear.
 
-The items are read in blocks of bounded size. Every block is looked up over all
-documents in one pass, without a shuffle, so a benchmark of any size fits.
+Items and documents meet in a join on the hashes of their five-word runs. A bit
+table of fixed size, with the items' runs marked in it, goes to every task first:
+the documents that hit no mark, usually nearly all, are never moved. A larger
+benchmark fills the table and lets more documents through to the join, but changes
+no result.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from itertools import repeat
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refilens.llm.batches import in_small_batches
+from refilens.operators.joins import skew_join
+from refilens.sources.storage import Scratch
 from refilens.sources.tables import read_table
 
 SEED_WORDS = 5
 TILE_WORDS = 3
 COVERAGE = 0.8
-BLOCK_CHARS = 16_000_000
+TABLE_BITS = 27  # the bit table has 2 to this power bits: 16 MB
 
 _WORD = re.compile(r"\w+")
 _BASE = 0x9E3779B97F4A7C15  # odd, so that multiplying by it loses no bits
 _POWERS = np.cumprod(np.full(1 << 12, _BASE, np.uint64))
+# Odd factors that give a hash four places in the bit table.
+_PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
 def words_of(text: str | None) -> list[str]:
@@ -40,6 +47,12 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
+def word_ids(text: str | None) -> np.ndarray:
+    """A positive 63-bit hash of each word."""
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words_of(text)], np.uint64)
+    return (hashes >> np.uint64(1) | np.uint64(1)).astype(np.int64)
+
+
 def run_hashes(ids: np.ndarray, length: int) -> np.ndarray:
     """Karp-Rabin hash of every run of ``length`` word ids."""
     ids = ids.astype(np.uint64)
@@ -99,93 +112,131 @@ def covered_words(item: np.ndarray, text: np.ndarray, tile_words: int = TILE_WOR
         item[i:i + length], text[j:j + length] = -1, -2
 
 
-class Items:
-    """One block of benchmark items, ready to be looked up in documents."""
-
-    def __init__(self, items: Sequence[tuple[int | None, str]], seed_words: int, tile_words: int, coverage: float):
-        self.ids = [item_id for item_id, _ in items]
-        self.seed_words, self.tile_words, self.coverage = seed_words, tile_words, coverage
-        self.vocabulary: dict[str, int] = {}
-        number = self.vocabulary.setdefault
-        self.words = [np.array([number(w, len(self.vocabulary) + 1) for w in words_of(text)], np.int64)
-                      for _, text in items]
-        seeds = [run_hashes(w, seed_words) for w in self.words]
-        owners = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
-        hashes = np.concatenate([*seeds, np.zeros(0, np.uint64)])
-        order = np.argsort(hashes, kind="stable")
-        self.seeds, self.owners = hashes[order], owners[order]
-
-    def found_in(self, text: str | None) -> list[dict]:
-        """Items that the text covers to the demanded share, with that share."""
-        words = words_of(text)
-        ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
-        hashes = run_hashes(ids, self.seed_words)
-        known = np.concatenate(([0], np.cumsum(ids > 0)))
-        hashes = np.unique(hashes[known[self.seed_words:] - known[:-self.seed_words] == self.seed_words]
-                           if len(hashes) else hashes)
-        begin, end = np.searchsorted(self.seeds, hashes), np.searchsorted(self.seeds, hashes, "right")
-        owners = {o for a, b in zip(begin.tolist(), end.tolist()) if a < b for o in self.owners[a:b].tolist()}
-        found = []
-        for owner in sorted(owners):
-            item = self.words[owner]
-            share = covered_words(item, ids, self.tile_words) / len(item)
-            if share >= self.coverage:
-                found.append({"item_id": self.ids[owner], "coverage": share})
-        return found
-
-
-def item_blocks(benchmark: DataFrame, id_col: str, text_col: str, block_chars: int) -> Iterator[list[tuple]]:
-    """The items, a block of at most ``block_chars`` characters at a time (or one longer item)."""
-    block, size = [], 0
-    rows = benchmark.where(F.col(text_col).isNotNull()).select(F.col(id_col).cast("long"), text_col).distinct()
-    for item_id, text in rows.toLocalIterator():
-        if block and size + len(text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text)
-    if block:
-        yield block
-
-
-def _look_up(block: Broadcast, schema: str, *limits):
-    """A function of texts that finds the items of one block, which is no larger than a block may be."""
-
-    @F.pandas_udf(schema)
-    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        items = Items(block.value, *limits)
+def table_places(hashes: np.ndarray, factor: np.uint64, table_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where a hash is marked in the bit table: the 64-bit slot and the bit in it."""
+    place = hashes * factor >> np.uint64(64 - table_bits)
+    return (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63))
+
+
+def _marks(seeds: DataFrame, table_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of the bit table that hold marks, with their bits; no more than the table has."""
+
+    def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for factor in _PLACES:
+                slot, bit = table_places(frame["seed"].to_numpy().view(np.uint64), factor, table_bits)
+                yield pd.DataFrame({"slot": slot, "bits": bit.view(np.int64)})
+
+    marked = (seeds.select("seed").mapInPandas(mark, "slot long, bits long")
+              .groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow())
+    return marked["slot"].to_numpy(), marked["bits"].to_numpy().view(np.uint64)
+
+
+def _seeds_of(seed_words: int, passes: Callable[[], Callable[[np.ndarray], np.ndarray]]) -> Callable[[Column], Column]:
+    """A column function: the distinct hashes of a text's runs of ``seed_words`` words that pass."""
+
+    @F.pandas_udf("array<bigint>")
+    def seeds(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        passing = passes()
         for texts in batches:
-            yield pd.Series([items.found_in(t) for t in texts], dtype="object")
+            yield pd.Series([np.unique(passing(run_hashes(word_ids(t), seed_words))).view(np.int64) for t in texts],
+                            dtype="object")
+
+    return seeds
+
+
+def _compared(tile_words: int, coverage: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Tiles each document with the items that follow it; holds one document at a time."""
+    schema = pa.schema([("row", pa.int64()), ("item_id", pa.int64()), ("coverage", pa.float64())])
 
-    return found
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        document = None
+        for batch in batches:
+            found = []
+            for row, is_item, item_id, text in zip(*(batch.column(i) for i in range(4))):
+                words = word_ids(text.as_py())
+                if not is_item.as_py():
+                    document = words
+                    continue
+                share = covered_words(words, document, tile_words) / len(words)
+                if share >= coverage:
+                    found.append({"row": row.as_py(), "item_id": item_id.as_py(), "coverage": share})
+            yield pa.RecordBatch.from_pylist(found, schema)
 
+    return compare
 
-def contained_items(text_col: str, benchmark: DataFrame, *, item_id_col: str = "item_id", item_text_col: str = "text",
-                    seed_words: int = SEED_WORDS, tile_words: int = TILE_WORDS, coverage: float = COVERAGE,
-                    block_chars: int = BLOCK_CHARS) -> Column:
-    """Array of ``item_id, coverage``: the benchmark items that a text contains.
+
+class BenchmarkSearch:
+    """A benchmark made ready to be looked up in documents.
 
     Null and empty texts contain nothing. Items of fewer words than a seed are too
-    short to be told from ordinary prose and are never found.
+    short to be told from ordinary prose and are never found. Repeated items count once.
     """
-    sc = in_small_batches(benchmark).sparkSession.sparkContext
-    schema = "array<struct<item_id: bigint, coverage: double>>"
-    found = [F.array().cast(schema)]
-    for block in item_blocks(benchmark, item_id_col, item_text_col, block_chars):
-        found.append(_look_up(sc.broadcast(block), schema, seed_words, tile_words, coverage)(F.col(text_col)))
-    return F.concat(*found)
+
+    def __init__(self, benchmark: DataFrame, *, item_id_col: str = "item_id", item_text_col: str = "text",
+                 seed_words: int = SEED_WORDS, tile_words: int = TILE_WORDS, coverage: float = COVERAGE,
+                 table_bits: int = TABLE_BITS):
+        spark = in_small_batches(benchmark).sparkSession
+        self.scratch = Scratch(spark, "benchmark-search")
+        self.tile_words, self.coverage = tile_words, coverage
+        items = (benchmark.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text"))
+                 .where(F.col("text").isNotNull()).distinct())
+        self.items = self.scratch.store(items.withColumn("item", F.monotonically_increasing_id()), "items")
+        every = _seeds_of(seed_words, lambda: lambda hashes: hashes)
+        self.seeds = self.scratch.store(self.items.select("item", F.explode(every("text")).alias("seed")), "seeds")
+        marks = spark.sparkContext.broadcast(_marks(self.seeds, table_bits))
+
+        def marked() -> Callable[[np.ndarray], np.ndarray]:
+            table = np.zeros(1 << table_bits - 6, np.uint64)
+            slots, bits = marks.value
+            table[slots] = bits
+
+            def passing(hashes: np.ndarray) -> np.ndarray:
+                for factor in _PLACES:
+                    slot, bit = table_places(hashes, factor, table_bits)
+                    hashes = hashes[table[slot] & bit != 0]
+                return hashes
+
+            return passing
+
+        self.marked_seeds = _seeds_of(seed_words, marked)
+
+    def suspects(self, docs: DataFrame, text_col: str) -> DataFrame:
+        """``row, doc, text, seeds``: the documents that hit marks, stored; ``doc`` has all their columns."""
+        rows = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), self.marked_seeds(text_col).alias("seeds"))
+        return self.scratch.store(rows.where(F.size("seeds") > 0).withColumn("row", F.monotonically_increasing_id()), "suspects")
+
+    def found_in(self, suspects: DataFrame) -> DataFrame:
+        """``row, item_id, coverage``: the items that each suspect contains to the demanded share."""
+        shared = skew_join(suspects.select("row", F.explode("seeds").alias("seed")), self.seeds, ["seed"])
+        pairs = self.scratch.store(shared.select("row", "item").distinct(), "pairs")
+        texts = skew_join(pairs, self.items, ["item"]).select("row", F.lit(True).alias("is_item"), "item_id", "text")
+        documents = (suspects.join(pairs, "row", "left_semi")
+                     .select("row", F.lit(False).alias("is_item"), F.lit(None).cast("long").alias("item_id"), "text"))
+        return self.scratch.store(
+            documents.unionByName(texts).repartition("row").sortWithinPartitions("row", "is_item")
+            .mapInArrow(_compared(self.tile_words, self.coverage), "row long, item_id long, coverage double"), "found")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     **options) -> DataFrame:
     """``doc_id, item_id, coverage``: each document with each benchmark item it contains."""
-    return (docs.select(F.col(id_col).alias("doc_id"), F.explode(contained_items(text_col, benchmark, **options))
-                        .alias("found")).select("doc_id", "found.item_id", "found.coverage"))
+    search = BenchmarkSearch(benchmark, **options)
+    suspects = search.suspects(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "text")
+    return (search.found_in(suspects).join(suspects.select("row", "doc.doc_id"), "row")
+            .select("doc_id", "item_id", "coverage"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """The documents that contain no benchmark item."""
-    return docs.where(F.size(contained_items(text_col, benchmark, **options)) == 0)
+    """The documents that contain no benchmark item.
+
+    ``docs`` is read twice: most documents go straight to the result, and only those
+    that share words with an item are stored and compared.
+    """
+    search = BenchmarkSearch(benchmark, **options)
+    suspects = search.suspects(docs, text_col)
+    cleared = suspects.join(search.found_in(suspects), "row", "left_anti").select("doc.*")
+    return docs.where(F.size(search.marked_seeds(text_col)) == 0).unionByName(cleared)
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
