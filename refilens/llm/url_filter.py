@@ -27,18 +27,23 @@ RULES = (
 
 # Invented addresses of the kinds to block and to allow.
 BLOCKED_EXAMPLES = """
-cheap-pills.example/buy/1 www.cheap-pills.example.org/en/88 pills-online.example/de/5 buy-viagra.example/shop
-casino-win.example/play m.casino-win.example.net/en/12 royal-casino.example/fr/7 poker-bonus.example/spin
-free-bets.example/odds www.free-bets.example.org/de/31 sports-bets.example/en/4 lucky-slots.example/jackpot
-spam-farm.example/a spam-farm.example.org/en/728 link-farm.example/es/77 seo-spam.example/links
-ads-track.example/click blog.ads-track.example.net/en/9 ad-tracker.example/pixel ads-server.example/banner
-adult-x.example/cams www.adult-x.example.org/fr/66 xxx-videos.example/en/3 adult-chat.example/live
+discount-pills.example/buy/1 www.diet-pills.example.org/en/88 pills-online.example/de/5 buy-viagra.example/shop
+casino-royal.example/play m.mega-casino.example.net/en/12 royal-casino.example/fr/7 poker-bonus.example/spin
+bets-now.example/odds www.football-bets.example.org/de/31 sports-bets.example/en/4 lucky-slots.example/jackpot
+spam-links.example/a mail-spam.example.org/en/728 link-farm.example/es/77 seo-spam.example/links
+ads-click.example/click blog.popup-ads.example.net/en/9 ad-tracker.example/pixel ads-server.example/banner
+adult-cams.example/cams www.adult-dating.example.org/fr/66 xxx-videos.example/en/3 adult-chat.example/live
 payday-loans.example/apply fast-cash.example/now replica-watches.example/sale miracle-diet.example/order
 free-download-crack.example/serial keygen-crack.example/get win-prize.example/claim crypto-doubler.example/send
 online-casino.example/bonus best-pills.example.org/en/21 poker-win.example/de/8 slots-casino.example/free
 bets-live.example.net/en/51 adult-videos.example/xxx cams-xxx.example.org/es/6 cheap-viagra.example.com/fr/2
-spam-links.example/seo banner-ads.example/track click-tracker.example/ads free-cash.example/prize
+link-spam.example.net/de/64 banner-ads.example/track click-tracker.example/ads free-cash.example/prize
 cheap-replica.example/watches loans-fast.example.org/en/9 free-crack.example/download win-cash.example/claim
+m.adult-films.example.net/en/417 blog.adult-shop.example.org/de/1208 www.adult-clips.example.org/en/5530
+adult-films.example/xxx adult-cams.example.net/en/204 www.adult-pics.example.net/es/31 viagra-pills.example/order
+payday-cash.example/loans www.cash-loans.example.org/apply replica-bags.example/sale www.replica-shoes.example/order
+miracle-pills.example/diet crypto-casino.example/send www.crypto-cash.example/win serial-keygen.example/crack
+www.jackpot-slots.example/spin poker-jackpot.example/play link-ads.example/banner pixel-tracker.example/click
 """.split()
 ALLOWED_EXAMPLES = """
 news.example/en/2024/election www.city-library.example/opening-hours museum.example/de/17 weather.example/fr/3
@@ -53,6 +58,10 @@ news.city.example/de/3 docs.linux.example/manual www.school.example/courses wiki
 blog.recipes.example.org/en/5 library.university.example/books radio.news.example/weather maps.travel.example/fr/8
 www.science.example.org/physics forum.gardening.example/en/71 theatre.city.example/es/4 history.example.net/en/1848
 www.anthere.example.org/en/702 m.ingston.example.net/de/41 blog.therouen.example.org/en/5 ernthan.example.net/en/337
+m.garden-club.example.net/en/417 blog.city-council.example.org/de/1208 www.bread-oven.example.org/en/5530 m.river-trail.example.org/fr/66
+www.stone-bridge.example.net/es/2071 blog.night-train.example.net/en/728 www.green-valley.example.org/de/31 m.piano-school.example.net/en/12
+blog.north-harbour.example.org/en/9 www.old-mill.example.net/fr/3304 m.apple-orchard.example.org/de/88 tea-house.example.org/en/6412
+winter-coats.example.net/de/5 village-hall.example.org/es/77 paper-boats.example.net/en/8190 www.bird-watch.example.org/fr/945
 """.split()
 
 FEATURES = 1 << 14
@@ -116,7 +125,7 @@ class AddressModel:
 
 def judge_addresses(pages: DataFrame, model: AddressModel, rules: Sequence[tuple[str, str]] = RULES, *,
                     id_col: str = "page_id", url_col: str = "url") -> DataFrame:
-    """``page_id, host, path, rule, verdict, score``: one row per page.
+    """``page_id, host, path, rule, verdict, score``: one row per page, repeated ones included; none for an empty table.
 
     Null or malformed addresses have an empty host and path; nothing speaks
     against them, so they are allowed.

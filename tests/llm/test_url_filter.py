@@ -47,7 +47,18 @@ def test_accuracy_on_held_out_examples():
 
 
 def test_stored_pages(spark):
-    rows = U.page_verdicts(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).where("rule is null").collect()
+    rows = U.page_verdicts(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).collect()
     bad = ("cheap-pills", "casino-win", "free-bets", "spam-farm", "ads-track", "adult-x")
-    right = [(r["verdict"] == "block") == any(b in r["host"] for b in bad) for r in rows]
+    assert not any(b in address for b in bad for address in U.BLOCKED_EXAMPLES)
+    unruled = [r for r in rows if r["rule"] is None]
+    right = [(r["verdict"] == "block") == any(b in r["host"] for b in bad) for r in unruled]
     assert sum(right) >= 0.95 * len(right)
+    caught = [r["score"] > 0.5 for r in rows if any(b in r["host"] for b in bad)]
+    assert sum(caught) >= 0.9 * len(caught) > 0
+
+
+def test_empty_table_and_repeated_rows(spark):
+    pages = spark.createDataFrame([(1, "http://x.net/es/1")] * 3 + [(None, None)], "page_id long, url string")
+    assert U.judge_addresses(pages.limit(0), model()[1]).collect() == []
+    got = U.judge_addresses(pages, model()[1]).select("page_id", "verdict").collect()
+    assert sorted(map(tuple, got), key=str) == [(1, "block")] * 3 + [(None, "allow")]
