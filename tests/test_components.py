@@ -42,6 +42,22 @@ def test_long_chains_take_few_rounds(spark, monkeypatch):
     assert sum(name.startswith("trees") for name in stored) < 20
 
 
+def test_all_rounds_together_store_little_more_than_the_first(spark, monkeypatch):
+    rows = []
+    store = components.Scratch.store
+
+    def counted(self, df, name):
+        stored = store(self, df, name)
+        rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(components.Scratch, "store", counted)
+    pick = random.Random(11)
+    edges = [(pick.randrange(3000), pick.randrange(3000)) for _ in range(3000)]
+    assert found(spark, edges) == union_find(edges)
+    assert sum(rows) < 5 * len(edges)
+
+
 def test_random_graph_with_repeats_loops_and_null_ends(spark):
     pick = random.Random(5)
     edges = [(pick.randrange(600), pick.randrange(600)) for _ in range(280)] + [(7, 7), (-4, 9), (9, -4)]
