@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refilens.functions import columns as C
-from refilens.operators.components import connected_components
+from refilens.operators.components import component_labels
 from refilens.operators.joins import skew_join
 from refilens.sources.storage import Scratch
 
@@ -99,12 +99,10 @@ def test_arm(test_name: str, person: str, arms: Sequence[str] = ("A", "B")) -> C
 
 
 def _keys_held(borrowers: DataFrame) -> DataFrame:
-    keyed = identity_keys(borrowers)
-    email = keyed.where(F.col("email_key").isNotNull()).select(
-        "borrower_id", F.concat(F.lit("e:"), F.col("email_key")).alias("key"))
-    phone = keyed.where(F.col("phone_key").isNotNull()).select(
-        "borrower_id", F.concat(F.lit("p:"), F.col("phone_key")).alias("key"))
-    return email.unionByName(phone).where(F.col("borrower_id").isNotNull()).distinct()
+    """``borrower_id, key`` for every email and phone key of a record; repeats stay."""
+    return (identity_keys(borrowers).where(F.col("borrower_id").isNotNull())
+            .select("borrower_id", F.explode(F.array_compact(F.array(
+                F.concat(F.lit("e:"), "email_key"), F.concat(F.lit("p:"), "phone_key")))).alias("key")))
 
 
 def connected_persons(borrowers: DataFrame) -> DataFrame:
@@ -115,17 +113,17 @@ def connected_persons(borrowers: DataFrame) -> DataFrame:
     end. Borrowers without a shared key are components of one.
     """
     scratch = Scratch(borrowers.sparkSession, "persons")
-    held = scratch.store(_keys_held(borrowers), "keys-held")
+    held = _keys_held(borrowers)
     first = scratch.store(
-        held.groupBy("key").agg(F.min("borrower_id").alias("first"), F.count(F.lit(1)).alias("holders"))
-        .where(F.col("holders") >= 2).select("key", "first"), "first-holders")
+        held.groupBy("key").agg(F.min("borrower_id").alias("first"), F.max("borrower_id").alias("last"))
+        .where(F.col("first") < F.col("last")).select("key", "first"), "first-holders")
     links = held.join(first, "key").where(F.col("borrower_id") != F.col("first"))
-    components = connected_components(links, "borrower_id", "first")
-    scratch.drop("keys-held", "first-holders")
+    labels = component_labels(links, "borrower_id", "first")
+    scratch.drop("first-holders")
+    persons = labels.groupBy("label").agg(F.min("node").alias("component_id"), F.count(F.lit(1)).alias("component_size"))
+    linked = labels.join(persons, "label").select(F.col("node").alias("borrower_id"), "component_id", "component_size")
     everyone = borrowers.where(F.col("borrower_id").isNotNull()).select("borrower_id").distinct()
-    final = scratch.store(
-        everyone.join(components.withColumnRenamed("node", "borrower_id"), "borrower_id", "left")
-        .select("borrower_id", F.coalesce("component", "borrower_id").alias("component_id")), "components")
-    sizes = scratch.store(
-        final.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")), "sizes")
-    return final.join(sizes, "component_id").select("borrower_id", "component_id", "component_size")
+    return scratch.store(
+        everyone.join(linked, "borrower_id", "left")
+        .select("borrower_id", F.coalesce("component_id", "borrower_id").alias("component_id"),
+                F.coalesce("component_size", F.lit(1)).alias("component_size")), "components")
