@@ -8,6 +8,7 @@ the strict-linked sources. Filters and panels take the rounded records.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from refilens.functions.rules import DEFAULT_RULES, HOT_LEAD, DashboardFilter, R
 from refilens.operators import dashboard as D
 from refilens.operators import metrics as M
 from refilens.operators import ranking as R
-from refilens.operators.joins import find_hot_keys
+from refilens.operators.joins import find_hot_keys, skew_join
 from refilens.operators.linking import link, strict_columns
 from refilens.plans.audience_jobs import QUALIFIED_AUDIENCE_SQL, qualified_audience
 from refilens.plans.sql_fragments import LINKED_STRICT_CTE, flag_sql, round2_sql
@@ -102,10 +103,14 @@ def run_dashboard(spark: SparkSession, runs_root: str, sources_root: str, run_id
 
 
 def completed_run(run: DataFrame, sources_root: str) -> DataFrame:
-    """A run that brings some display columns, with its gaps filled from the sources and its own values kept."""
+    """A run that brings some display columns, with its gaps filled from the sources and its own values kept.
+
+    The run is read twice: only the records of its borrowers are linked.
+    """
     src = read_sources(run.sparkSession, sources_root)
-    return D.complete_run(run, link(src, "strict").transform(strict_columns),
-                          hot=find_hot_keys(src.loans, ["borrower_id"]))
+    listed = skew_join(src.borrowers, run.select("borrower_id").distinct(), ["borrower_id"], "left_semi")
+    strict = link(replace(src, borrowers=listed), "strict", detect_on=src).transform(strict_columns)
+    return D.complete_run(run, strict, hot=find_hot_keys(src.loans, ["borrower_id"]))
 
 
 def dashboard_records_json(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -6,15 +6,17 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from refilens.functions.rules import DashboardFilter
 from refilens.operators.linking import enrich
 from refilens.operators.outreach import response_rate_by_prior_contacts
 from refilens.plans.audience_jobs import qualified_audience
-from refilens.plans.dashboard_jobs import run_dashboard
+from refilens.plans.dashboard_jobs import completed_run, run_dashboard
 from refilens.sources import runs as RN
 
 from conftest import SF_SMALL
+from plans import plan_text
 
 
 def _files(root: str) -> set[str]:
@@ -42,6 +44,15 @@ def test_an_unknown_run_fails(spark, scratch_dir):
         run_dashboard(spark, scratch_dir, SF_SMALL, "no-such-run")
 
 
+def test_gaps_are_filled_from_the_records_of_the_runs_borrowers_alone(spark):
+    audience = qualified_audience(spark, SF_SMALL)
+    run = audience.select("borrower_id", F.col("name").alias("full_name"), F.lit(None).cast("string").alias("city"),
+                          "monthly_savings_est", "rate_spread", "marketing_category").limit(5).localCheckpoint()
+    completed = completed_run(run, SF_SMALL)
+    assert "LeftSemi" in plan_text(completed)
+    assert {r.borrower_id for r in completed.collect()} == {r.borrower_id for r in run.collect()}
+
+
 def test_enrich_fills_only_gaps(spark):
     audience = spark.createDataFrame([(1, "Ulm"), (2, None), (3, None)], "borrower_id long, city string")
     lookup = spark.createDataFrame([(1, "Bonn", 700), (2, "Kiel", 650)], "borrower_id long, city string, score long")
