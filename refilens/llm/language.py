@@ -58,7 +58,7 @@ def train_machine(rows: np.ndarray, first: np.ndarray, passes: int = PASSES, cos
     sign = np.where(first, 1.0, -1.0)
     # The smaller class weighs as much as the larger one.
     limit = cost * len(first) / 2 / np.where(first, max(first.sum(), 1), max((~first).sum(), 1))
-    norm = np.maximum((rows * rows).sum(1), 1e-9)
+    norm = np.maximum(np.array([(row * row).sum() for row in rows], np.float32), 1e-9)
     weights, dual = np.zeros(rows.shape[1], np.float32), np.zeros(len(rows))
     order = np.random.default_rng(0)
     for _ in range(passes):
@@ -134,9 +134,13 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", *
     draw = F.pmod(F.xxhash64(*labelled.columns), F.lit(1 << 30)) / float(1 << 30)
     sample = (known.where(draw < share).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
               .mapInPandas(described, "lang string, row binary").limit(2 * sample_rows).collect())
-    sample.sort(key=lambda r: (r["lang"], bytes(r["row"])))
-    rows = np.array([np.frombuffer(r["row"], np.float32) for r in sample], np.float32).reshape(len(sample), FEATURES)
-    return LanguageModel(rows, np.array([r["lang"] for r in sample], dtype=object), family_of)
+    sample.sort()
+    languages = np.array([r["lang"] for r in sample], dtype=object)
+    rows = np.empty((len(sample), FEATURES), np.float32)
+    while sample:  # each row is freed once it is copied: the driver holds the sample once
+        last = sample.pop()
+        rows[len(sample)] = np.frombuffer(last["row"], np.float32)
+    return LanguageModel(rows, languages, family_of)
 
 
 def predicted(model: LanguageModel, text_col: str = "text") -> Column:
