@@ -6,23 +6,25 @@
   One AND rule is an equivalence relation, so this is a grouping, not a graph.
 * ``connected_persons``: borrowers linked by a shared email key **or** phone key,
   transitively: connected components over one link per key holder.
+  ``linked_borrowers`` leaves out those who share no key.
 * ``dedupe_by_identity``: one audience row per entity.
 
-Every grouping is an aggregation (partial per task); every join back to the
-records goes through ``skew_join``, because one key (a shared office phone, a
-placeholder e-mail) can hold a large share of all records.
+One key (a shared office phone, a placeholder e-mail) can hold a large share of all
+records. Groupings are therefore aggregations (partial per task), joins back to the
+records go through ``skew_join``, and the holders of a key only meet in one task
+where they are few enough for it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refilens.functions import columns as C
 from refilens.operators.components import component_labels
-from refilens.operators.joins import skew_join
+from refilens.operators.joins import find_hot_keys, skew_join
 from refilens.sources.storage import Scratch
 
 MATCH_RULE = "ExactMatch"
@@ -105,23 +107,38 @@ def _keys_held(borrowers: DataFrame) -> DataFrame:
                 F.concat(F.lit("e:"), "email_key"), F.concat(F.lit("p:"), "phone_key")))).alias("key")))
 
 
+def _links(borrowers: DataFrame) -> DataFrame:
+    """``borrower_id, first``: every other holder of a key with the key's smallest borrower id; repeats stay.
+
+    All holders of a key meet in one task, which takes one shuffle of the keys. Only
+    the few keys with more holders than a task should take are looked up instead.
+    """
+    held = _keys_held(borrowers)
+    crowded = F.col("key").isin([key for key, _ in find_hot_keys(held, ["key"])])
+    few = held.where(~crowded).withColumn("first", F.min("borrower_id").over(Window.partitionBy("key")))
+    many = held.where(crowded)
+    many = many.join(F.broadcast(many.groupBy("key").agg(F.min("borrower_id").alias("first"))), "key")
+    return few.unionByName(many).where(F.col("borrower_id") != F.col("first")).select("borrower_id", "first")
+
+
+def linked_borrowers(borrowers: DataFrame) -> DataFrame:
+    """``borrower_id, label``: borrowers who share an email or phone key with others; equal labels mean one person.
+
+    Every holder of a key is linked to the key's smallest borrower id: one link per
+    holder, however many share the key. Chains of any length are followed to the end.
+    """
+    return component_labels(_links(borrowers), "borrower_id", "first").withColumnRenamed("node", "borrower_id")
+
+
 def connected_persons(borrowers: DataFrame) -> DataFrame:
     """``borrower_id, component_id, component_size``: persons linked through shared email or phone keys.
 
-    Every holder of a key is linked to the key's smallest borrower id: one link per
-    holder, however many share the key. Chains of any length are followed to the
-    end. Borrowers without a shared key are components of one.
+    Borrowers without a shared key are components of one.
     """
     scratch = Scratch(borrowers.sparkSession, "persons")
-    held = _keys_held(borrowers)
-    first = scratch.store(
-        held.groupBy("key").agg(F.min("borrower_id").alias("first"), F.max("borrower_id").alias("last"))
-        .where(F.col("first") < F.col("last")).select("key", "first"), "first-holders")
-    links = held.join(first, "key").where(F.col("borrower_id") != F.col("first"))
-    labels = component_labels(links, "borrower_id", "first")
-    scratch.drop("first-holders")
-    persons = labels.groupBy("label").agg(F.min("node").alias("component_id"), F.count(F.lit(1)).alias("component_size"))
-    linked = labels.join(persons, "label").select(F.col("node").alias("borrower_id"), "component_id", "component_size")
+    labels = linked_borrowers(borrowers)
+    persons = labels.groupBy("label").agg(F.min("borrower_id").alias("component_id"), F.count(F.lit(1)).alias("component_size"))
+    linked = labels.join(persons, "label").select("borrower_id", "component_id", "component_size")
     everyone = borrowers.where(F.col("borrower_id").isNotNull()).select("borrower_id").distinct()
     return scratch.store(
         everyone.join(linked, "borrower_id", "left")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from refilens.functions import columns as C
 from refilens.functions.rules import DEFAULT_RULES, Rules
-from refilens.operators.identity import connected_persons, resolve_identities
+from refilens.operators.identity import connected_persons, linked_borrowers, resolve_identities
 from refilens.operators.joins import find_hot_keys, skew_join
 from refilens.operators.outreach import distinct_responses
 from refilens.sources.storage import Scratch
@@ -81,14 +81,12 @@ def do_not_contact(responses: DataFrame, borrowers: DataFrame, refusals: Mapping
             for reason, phrase in refusals.items()]
     noted = (responses.select("borrower_id", "contacted_at", "response_id", F.explode(F.array_compact(F.array(*said))).alias("reason"))
              .groupBy("borrower_id", "reason").agg(F.min(F.struct("contacted_at", "response_id")).alias("first")))
-    persons = connected_persons(borrowers).select("borrower_id", F.col("component_id").alias("person"))
-    # An id that only the contacts know is a person of its own.
-    noted = scratch.store(noted.join(persons, "borrower_id", "left")
-                          .select("borrower_id", "reason", "first", F.coalesce("person", "borrower_id").alias("person"),
-                                  F.col("person").isNull().alias("unregistered")), "noted")
-    reasons = noted.groupBy("person", "reason").agg(F.min("first").alias("first"))
-    everyone = persons.unionByName(noted.where("unregistered").select("borrower_id", "person").distinct())
-    return (skew_join(everyone, reasons, ["person"], detect_on=persons)
+    linked = linked_borrowers(borrowers)
+    noted = scratch.store(noted.join(linked, "borrower_id", "left"), "noted")
+    # An id that shares no key with others, registered or not, is a person of its own.
+    alone = noted.where(F.col("label").isNull()).drop("label")
+    reasons = noted.where(F.col("label").isNotNull()).groupBy("label", "reason").agg(F.min("first").alias("first"))
+    return (skew_join(linked, reasons, ["label"]).drop("label").unionByName(alone)
             .select("borrower_id", "reason", F.col("first.contacted_at").alias("noted_at"), "first.response_id"))
 
 

@@ -6,10 +6,12 @@ import pandas as pd
 import pytest
 
 from refilens.operators import identity as I
+from refilens.operators.joins import find_hot_keys
 from refilens.sources.schemas import BORROWER_INFORMATION
 from refilens.sources.tables import read_table
 
 from conftest import ODD, SF_SMALL
+from plans import plan_text
 
 
 def _rec(bid, email, phone):
@@ -95,6 +97,22 @@ def test_long_chain_is_followed_to_the_end(spark):
     assert set(out.values()) == {(1, 12)}
 
 
+def test_keys_are_shuffled_once(spark):
+    df = spark.createDataFrame([_rec(1, "a@x.example", "1"), _rec(2, "a@x.example", "2")], BORROWER_INFORMATION)
+    assert plan_text(I._links(df), "simple").count("Exchange hashpartitioning(key") == 1
+
+
+def test_crowded_keys_link_all_their_holders(spark, monkeypatch):
+    # Made-up records: 40 share one phone, some of them an e-mail with one of the others.
+    rows = [_rec(i, f"e{i % 50}@x.example", "5550000000" if i < 40 else None) for i in range(1, 71)]
+    df = spark.createDataFrame(rows + rows[:5], BORROWER_INFORMATION)
+    want = _components_brute_force(I.identity_keys(df).toPandas())
+    crowded = []
+    monkeypatch.setattr(I, "find_hot_keys", lambda held, keys: crowded.append(find_hot_keys(held, keys, 10)) or crowded[-1])
+    got = {r.borrower_id: (r.component_id, r.component_size) for r in I.connected_persons(df).collect()}
+    assert got == want and [key for key, _ in crowded[0]] == ["p:5550000000"]
+
+
 def test_dedupe_keeps_one_row_per_entity(spark):
     audience = spark.createDataFrame(
         [(1, "A B", 1.5, 100.0, "Immediate Action"), (2, "A C", 1.6, 100.0, "Immediate Action"),

@@ -13,6 +13,7 @@ from refilens.operators import outreach as O
 from refilens.operators import persons as P
 from refilens.plans import outreach_jobs
 from refilens.sources import schemas as S
+from refilens.sources.storage import Scratch
 from refilens.sources.tables import read_table
 
 DAY = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -43,6 +44,23 @@ def test_refusals_hold_for_all_ids_of_a_person(spark):
     assert P.do_not_contact(contacts_with(spark, notes).limit(0), people).count() == 0
 
 
+def test_refusals_leave_uninvolved_borrowers_alone(spark, monkeypatch):
+    # Made-up people: only 1 and 2 share a phone, and one contact of 2 and one of 7 are refusals.
+    people = borrowers_with(spark, [(b, f"e{b}@x.example", str(max(b, 2))) for b in range(1, 301)])
+    notes = [(10, 2, 1, "do not call again"), (11, 7, 2, "do not call again"), (12, 8, 1, "call again")]
+    stored = []
+    store = Scratch.store
+
+    def counted(self, df, name):
+        table = store(self, df, name)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(Scratch, "store", counted)
+    got = {(r["borrower_id"], r["response_id"]) for r in P.do_not_contact(contacts_with(spark, notes), people).collect()}
+    assert got == {(1, 10), (2, 10), (7, 11)} and sum(stored) < 20
+
+
 def test_registry_keeps_ids_until_persons_merge(spark):
     people = borrowers_with(spark, [(2, "a@x.example", "1"), (4, "b@x.example", "2"), (3, "a@x.example", "2"), (6, "c@x.example", "6"),
                                     (1, "c@x.example", None), (7, None, "7"), (5, None, "7"), (8, None, None)])
